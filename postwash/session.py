@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,8 +35,9 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     Taken from the session: the SparkContext checkpoint folder if one was set,
-    else the ``spark.checkpoint.dir`` setting.  There is deliberately no local
-    fallback: on a cluster every executor must see the same folder.
+    else the ``spark.checkpoint.dir`` setting.  Only a local-mode session with
+    neither gets a fresh temporary folder; on a cluster the setting is
+    required, since every executor must see the same folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -43,6 +45,9 @@ def shared_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="postwash-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared folder configured: set spark.checkpoint.dir (or call "

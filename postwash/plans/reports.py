@@ -89,3 +89,80 @@ def quarantine_bad_messages_job(spark: SparkSession, tables: str) -> DataFrame:
     from postwash.plans.streams import quarantine_run
 
     return quarantine_run(spark, tables)
+
+
+# -- reference statements (DuckDB, tables registered as views under their names) --------
+
+TOP_COMMUNITIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY posts DESC, subreddit) AS INTEGER) AS rank, subreddit, posts
+FROM (SELECT subreddit, count(DISTINCT id) AS posts FROM post_feed GROUP BY subreddit)
+ORDER BY posts DESC, subreddit LIMIT 10
+"""
+
+TOP_AUTHORS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY posts DESC, author) AS INTEGER) AS rank, author, posts,
+       communities
+FROM (SELECT author, count(DISTINCT id) AS posts, count(DISTINCT subreddit) AS communities
+      FROM post_feed WHERE author IS NOT NULL AND author <> '[deleted]' GROUP BY author)
+ORDER BY posts DESC, author LIMIT 10
+"""
+
+LATE_FIRST_DELIVERIES_SQL = """
+WITH first AS (
+  SELECT id, subreddit, created_utc, fetched_at AS first_fetched_at,
+         row_number() OVER (PARTITION BY id ORDER BY fetched_at, created_utc, subreddit) AS n
+  FROM post_feed)
+SELECT id, subreddit, created_utc, first_fetched_at,
+       epoch_us(first_fetched_at) / 1000000.0 - created_utc AS delay_seconds
+FROM first WHERE n = 1 AND epoch_us(first_fetched_at) / 1000000.0 - created_utc > 600
+"""
+
+_LATEST_POSTS = """
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, score DESC NULLS LAST,
+                                 num_comments DESC NULLS LAST) AS _n
+    FROM post_feed) WHERE _n = 1)
+"""
+
+NEWEST_COMMUNITY_POSTS_SQL = f"""
+WITH {_LATEST_POSTS},
+community AS (SELECT * FROM latest WHERE lower(subreddit) = lower('DailyChatterHub'))
+SELECT id, title, created_utc,
+       CAST(row_number() OVER (ORDER BY created_utc DESC, id) AS INTEGER) AS rank
+FROM community ORDER BY created_utc DESC, id LIMIT 5
+"""
+
+CROSS_POSTED_TEXTS_SQL = f"""
+WITH {_LATEST_POSTS}
+SELECT title, selftext, count(DISTINCT id) AS posts,
+       count(DISTINCT CASE WHEN author <> '[deleted]' THEN author END) AS authors,
+       count(DISTINCT subreddit) AS communities
+FROM latest
+WHERE title IS NOT NULL AND selftext IS NOT NULL AND selftext <> ''
+GROUP BY title, selftext
+HAVING count(DISTINCT id) >= 2 AND count(DISTINCT CASE WHEN author <> '[deleted]' THEN author END) >= 2
+"""
+
+RULE_HITS_PER_KEYWORD_SQL = r"""
+WITH rules AS (
+  SELECT DISTINCT keyword,
+         list_distinct(regexp_extract_all(lower(keyword), '[\p{L}\p{N}_]+')) AS terms
+  FROM keyword_rules),
+tweets AS (
+  SELECT id, author_id, regexp_extract_all(lower(text), '[\p{L}\p{N}_]+') AS toks FROM tweet_feed),
+hits AS (
+  SELECT r.keyword, t.id, t.author_id FROM rules r JOIN tweets t
+  ON len(r.terms) > 0 AND list_has_all(t.toks, r.terms))
+SELECT r.keyword, count(DISTINCT h.id) AS tweets, count(DISTINCT h.author_id) AS authors
+FROM (SELECT DISTINCT keyword FROM rules) r LEFT JOIN hits h USING (keyword)
+GROUP BY r.keyword
+"""
+
+POST_LEXICON_SCORES_SQL = r"""
+WITH p AS (SELECT row_number() OVER () AS r, id, selftext FROM post_feed),
+t AS (SELECT r, unnest(regexp_extract_all(lower(selftext), '[\p{L}\p{N}_]+')) AS token FROM p),
+s AS (SELECT r, CAST(sum(weight) AS DOUBLE) / (count(*) * 1000.0) AS score
+      FROM t JOIN sentiment_lexicon USING (token) GROUP BY r)
+SELECT id, coalesce(score, 0.0) AS sentiment_score FROM p LEFT JOIN s USING (r)
+"""

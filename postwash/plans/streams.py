@@ -321,3 +321,16 @@ def quarantine_run(spark: SparkSession, tables: str) -> DataFrame:
     run_stream(msgs.writeStream.foreachBatch(foreach_batch(route)), f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/quarantine").select("topic", "partition_id", "log_offset",
                                                           "reason")
+
+
+# -- reference statements (DuckDB, tables registered as views under their names) --------
+
+HOURLY_MESSAGE_VOLUME_SQL = """
+SELECT topic, CAST(date_trunc('hour', log_time AT TIME ZONE 'UTC') AS TIMESTAMP) AS window_start,
+       count(*) AS messages, coalesce(sum(octet_length(value)), 0) AS bytes,
+       count(*) FILTER (WHERE value IS NULL) AS nulls
+FROM feed_messages WHERE topic IN ('redditData', 'twitterData')
+GROUP BY ALL
+"""
+
+DISTINCT_TWEETS_SQL = "SELECT DISTINCT id, text, author_id, created_at FROM tweet_feed"

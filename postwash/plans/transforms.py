@@ -173,3 +173,84 @@ def read_post_feed_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def read_tweet_feed_job(spark: SparkSession, tables: str) -> DataFrame:
     return tweets(spark, tables)
+
+
+# -- reference statements (DuckDB, tables registered as views under their names) --------
+
+#: Tokenizer of the statements below, the same rule as ``functions.text.TOKEN_PATTERN``.
+_TOKENS = r"regexp_extract_all(lower({}), '[\p{{L}}\p{{N}}_]+')"
+
+FLATTEN_NEWLINES_SQL = """
+SELECT id, replace(title, chr(10), ' ') AS title, replace(selftext, chr(10), ' ') AS selftext
+FROM post_feed
+"""
+
+CLEAN_TEXT_SQL = """
+SELECT id, replace(coalesce(selftext, 'No text'), chr(10), ' ') AS text FROM post_feed
+"""
+
+AUTHOR_OR_UNKNOWN_SQL = """
+SELECT id, CASE WHEN author IS NULL OR author = '[deleted]' THEN 'unknown' ELSE author END AS author
+FROM post_feed
+"""
+
+NORMALIZE_POSTS_SQL = """
+SELECT id, title, selftext AS text,
+       CASE WHEN author IS NULL OR author = '[deleted]' THEN 'unknown' ELSE author END AS author,
+       subreddit, created_utc AS timestamp, url, score, num_comments AS comments,
+       'reddit' AS source
+FROM post_feed
+"""
+
+TAG_SOURCE_SQL = """
+SELECT 'reddit' AS source, id FROM post_feed
+UNION ALL
+SELECT 'twitter' AS source, id FROM tweet_feed
+"""
+
+ALL_POSTS_SQL = "SELECT * FROM post_feed"
+
+ALL_TWEETS_SQL = "SELECT * FROM tweet_feed"
+
+POSTS_AFTER_START_SQL = "SELECT * FROM post_feed WHERE created_utc > 1772323200"
+
+DISTINCT_RULES_SQL = "SELECT DISTINCT keyword FROM keyword_rules"
+
+REDDIT_RECORDS_SQL = "SELECT * FROM stored_records WHERE source = 'reddit'"
+
+POST_RECORDS_SQL = """
+SELECT CAST('0x' || substr(sha256('reddit:' || id), 1, 15) AS BIGINT) AS id,
+       'reddit' AS source, selftext AS text, CAST(NULL AS DOUBLE) AS sentiment_score,
+       coalesce(make_timestamp(CAST(round(created_utc * 1000000) AS BIGINT)),
+                TIMESTAMP '2026-04-01 00:00:00') AS created_at
+FROM post_feed
+"""
+
+GREEN_TEA_TWEETS_SQL = f"""
+SELECT id, text FROM tweet_feed
+WHERE list_has_all({_TOKENS.format('text')}, ['green', 'tea'])
+"""
+
+RULE_MATCHED_TWEETS_SQL = f"""
+WITH rules AS (
+  SELECT DISTINCT list_distinct({_TOKENS.format('keyword')}) AS terms FROM keyword_rules),
+tweets AS (SELECT *, {_TOKENS.format('text')} AS toks FROM tweet_feed)
+SELECT id, text, author_id, created_at FROM tweets t
+WHERE EXISTS (SELECT 1 FROM rules r WHERE len(r.terms) > 0 AND list_has_all(t.toks, r.terms))
+"""
+
+FEED_EVENT_TIMES_SQL = """
+SELECT 'reddit' AS source, id, make_timestamp(CAST(round(created_utc * 1000000) AS BIGINT)) AS event_time
+FROM post_feed
+UNION ALL
+SELECT 'twitter' AS source, id, CAST(try_cast(created_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP)
+FROM tweet_feed
+"""
+
+DISTINCT_POST_KEYS_SQL = """
+SELECT title, selftext, id, author, subreddit FROM (
+  SELECT title, selftext, id, author, subreddit,
+         row_number() OVER (PARTITION BY title, selftext
+                            ORDER BY id NULLS FIRST, author NULLS FIRST, subreddit NULLS FIRST) AS n
+  FROM post_feed) WHERE n = 1
+"""

@@ -17,7 +17,7 @@ from postwash.functions.codec import decode_value, parse_json
 from postwash.functions.text import tokens
 from postwash.functions.times import parse_timestamp
 from postwash.operators.clean import clean_fields, select_post_fields
-from postwash.operators.quarantine import split_messages
+from postwash.operators.quarantine import tag_problems
 from postwash.operators.rules import rule_hits
 from postwash.operators.records import RecordTable, to_sentiment_records
 from postwash.plans import pipelines
@@ -313,12 +313,17 @@ def quarantine_run(spark: SparkSession, tables: str) -> DataFrame:
     run = run_folder(spark, "quarantine")
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        passed, failed = split_messages(batch)
-        passed.write.mode("overwrite").parquet(f"{run}/passed/batch_id={batch_id}")
-        failed.write.mode("overwrite").parquet(f"{run}/quarantine/batch_id={batch_id}")
+        tagged = tag_problems(batch).persist()
+        try:
+            tagged.where(F.col("reason").isNull()).drop("reason") \
+                .write.mode("overwrite").parquet(f"{run}/passed/batch_id={batch_id}")
+            tagged.where(F.col("reason").isNotNull()) \
+                .write.mode("overwrite").parquet(f"{run}/quarantine/batch_id={batch_id}")
+        finally:
+            tagged.unpersist()
 
     msgs = read_topics(spark, log(tables), [POST_TOPIC, TWEET_TOPIC], stream=True)
-    run_stream(msgs.writeStream.foreachBatch(foreach_batch(route)), f"{run}/checkpoint")
+    run_stream(msgs.writeStream.foreachBatch(route), f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/quarantine").select("topic", "partition_id", "log_offset",
                                                           "reason")
 

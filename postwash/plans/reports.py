@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postwash.functions.sentiment import lexicon_entries
-from postwash.operators import analytics, clusters, quarantine
+from postwash.operators import analytics, clusters
 from postwash.plans.transforms import all_messages, post_messages, posts, tweets
 from postwash.sources.tables import read_table
 
@@ -91,7 +91,7 @@ def quarantine_bad_messages_job(spark: SparkSession, tables: str) -> DataFrame:
     return quarantine_run(spark, tables)
 
 
-# -- reference statements (DuckDB, tables registered as views under their names) --------
+# -- DuckDB statements of the results (tables registered as views under their names) ----
 
 TOP_COMMUNITIES_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY posts DESC, subreddit) AS INTEGER) AS rank, subreddit, posts

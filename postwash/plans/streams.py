@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwash.functions.codec import decode_value, parse_json
-from postwash.functions.text import tokens
 from postwash.functions.times import parse_timestamp
 from postwash.operators.clean import clean_fields, select_post_fields
 from postwash.operators.quarantine import tag_problems
 from postwash.operators.rules import rule_hits
 from postwash.operators.records import RecordTable, to_sentiment_records
 from postwash.plans import pipelines
-from postwash.plans.transforms import log, posts, tweets
+from postwash.plans.transforms import log, posts
 from postwash.schemas import CLEAN_POST, POST_TOPIC, RAW_POST, RAW_TWEET, TWEET_TOPIC
 from postwash.session import run_folder
 from postwash.sources.feeds import read_post_feed, read_tweet_feed
@@ -328,7 +327,7 @@ def quarantine_run(spark: SparkSession, tables: str) -> DataFrame:
                                                           "reason")
 
 
-# -- reference statements (DuckDB, tables registered as views under their names) --------
+# -- DuckDB statements of the results (tables registered as views under their names) ----
 
 HOURLY_MESSAGE_VOLUME_SQL = """
 SELECT topic, CAST(date_trunc('hour', log_time AT TIME ZONE 'UTC') AS TIMESTAMP) AS window_start,

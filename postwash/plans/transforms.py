@@ -11,7 +11,7 @@ from postwash.functions.codec import decode_value, encode_json, extract_field
 from postwash.functions.text import clean_text, flatten_newlines
 from postwash.functions.times import iso_timestamp, parse_timestamp
 from postwash.operators import clean, feeds, normalize, records, rules
-from postwash.schemas import POST_PAYLOAD, POST_TOPIC, TWEET_PAYLOAD, TWEET_TOPIC
+from postwash.schemas import POST_PAYLOAD, POST_TOPIC, TWEET_PAYLOAD
 from postwash.sources.tables import read_table
 from postwash.sources.transport import Transport, read_topic
 
@@ -175,7 +175,7 @@ def read_tweet_feed_job(spark: SparkSession, tables: str) -> DataFrame:
     return tweets(spark, tables)
 
 
-# -- reference statements (DuckDB, tables registered as views under their names) --------
+# -- DuckDB statements of the results (tables registered as views under their names) ----
 
 #: Tokenizer of the statements below, the same rule as ``functions.text.TOKEN_PATTERN``.
 _TOKENS = r"regexp_extract_all(lower({}), '[\p{{L}}\p{{N}}_]+')"

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from postwash.functions.codec import decode_value, encode_json
 from postwash.functions.language import detect_language, is_english

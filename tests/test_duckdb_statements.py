@@ -37,6 +37,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_job_matches_reference_sql(spark, request, folder, job, sql):
+def test_job_matches_duckdb_statement(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)
     assert_same_rows(job(spark, tables), tables, sql)

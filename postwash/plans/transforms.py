@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwash.functions.codec import decode_value, encode_json, extract_field
+from postwash.functions.codec import decode_value, encode_json, extract_field, is_json_object
 from postwash.functions.text import clean_text, flatten_newlines
 from postwash.functions.times import iso_timestamp, parse_timestamp
 from postwash.operators import clean, feeds, normalize, records, rules
@@ -65,10 +65,13 @@ def fill_missing_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def filter_language_job(spark: SparkSession, tables: str) -> DataFrame:
-    msgs = post_messages(spark, tables)
-    text = extract_field(decode_value("value"), "text")
+    """Post messages whose body is English; a value that is not a JSON object
+    has no body and is never kept."""
+    msgs = post_messages(spark, tables).withColumn("_json", decode_value("value"))
+    text = extract_field("_json", "text")
+    objects = msgs.where(is_json_object("_json"))
     return clean.filter_language(
-        msgs.select(*MESSAGE_KEY, F.coalesce(text, F.lit("No text")).alias("text")))
+        objects.select(*MESSAGE_KEY, F.coalesce(text, F.lit("No text")).alias("text")))
 
 
 def encode_json_job(spark: SparkSession, tables: str) -> DataFrame:

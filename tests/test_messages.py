@@ -86,3 +86,14 @@ def test_clean_posts_is_a_subset_of_flattened_keys(spark, request, folder):
     assert set(got_keys) <= keys
     assert all("\n" not in t and "\n" not in x for t, x in got_keys)
     assert all(any(ch.isalpha() for ch in x) for _, x in got_keys)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_filter_language_keeps_only_objects_with_letters(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    by_key = {(m["partition_id"], m["log_offset"]): m for m in brute.messages(tables)
+              if m["topic"] == "redditData"}
+    for r in transforms.filter_language_job(spark, tables).collect():
+        obj = brute.as_object(by_key[(r.partition_id, r.log_offset)]["value"])
+        assert obj is not None
+        assert any(ch.isalpha() for ch in r.text)

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are written for.  ``build_session`` applies them; callers that
 #: bring their own session should set at least the time zone and AQE.
@@ -35,26 +34,29 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     Taken from the session: the SparkContext checkpoint folder if one was set,
-    else the ``spark.checkpoint.dir`` setting.  Only a local-mode session with
-    neither gets a fresh temporary folder; on a cluster the setting is
-    required, since every executor must see the same folder.
+    else the ``spark.checkpoint.dir`` setting, else a folder below the
+    session's warehouse directory, which every executor sees as well.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="postwash-"))
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach")
-    return root.rstrip("/")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        root = context.getConf().get("spark.checkpoint.dir", None)
+        if not root:
+            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        context.setCheckpointDir(root)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below ``shared_root`` for one run of a job."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table written below ``shared_root`` and read again.
+
+    Cuts the lineage: what follows re-reads the files, whichever executors
+    are lost.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -73,7 +73,8 @@ def arc_records(data: bytes) -> Iterator[tuple[dict[str, str], int, bytes]]:
         at = end + 1 + length
 
 
-def _arc_rows(batches: Iterable[pa.RecordBatch], order: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _arc_rows(batches: Iterable[pa.RecordBatch], order: str, schema: pa.Schema,
+              payloads: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch.column(0), batch.column(1)):
             name, rows, held = path.as_py().rsplit("/", 1)[-1], [], 0
@@ -84,7 +85,7 @@ def _arc_rows(batches: Iterable[pa.RecordBatch], order: str, schema: pa.Schema)
                 rows.append((f"<urn:uuid:{uuid5(NAMESPACE_URL, f'{name}#{offset}')}>", fields["URL"],
                              f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:14]}Z",
                              fields["IP-address"], http, _number(_headers(head).get(order.lower())),
-                             digest(payload), head + gap, zlib.compress(payload, 1)))
+                             digest(payload), head + gap, zlib.compress(payload, 1) if payloads else None))
                 held += len(block)
                 if held > 8 << 20:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)],
@@ -128,7 +129,8 @@ def _warc_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def write_archive(records: DataFrame, path: str, between: str) -> None:
     """Write the bytes in ``value``, each followed by ``between``, a file for each partition."""
     (records.select(F.col("value").cast("string")).write
-     .option("lineSep", between).option("compression", "gzip").text(path))
+     .option("lineSep", between).option("compression", "gzip")
+     .option("zlib.compress.level", "BEST_SPEED").text(path))
 
 
 def convert(spark: SparkSession, arc: str, warc: str, order: str = "X-Page-Id") -> None:
@@ -139,9 +141,11 @@ def convert(spark: SparkSession, arc: str, warc: str, order: str = "X-Page-Id")
     """
     schema = spark.createDataFrame([], _RECORD)
     arrow, struct = schema.toArrow().schema, schema.schema
-    records = (spark.read.format("binaryFile").load(arc).select("path", "content")
-               .mapInArrow(lambda batches: _arc_rows(batches, order, arrow), struct))
-    owners = (records.groupBy("digest").agg(
+    files = spark.read.format("binaryFile").load(arc).select("path", "content")
+    records, heads = (files.mapInArrow(
+        lambda batches, payloads=payloads: _arc_rows(batches, order, arrow, payloads), struct)
+        for payloads in (True, False))
+    owners = (heads.groupBy("digest").agg(
         F.min(F.struct(F.col("rank").isNull().alias("last"), "rank", "record_id"))["record_id"].alias("owner")))
     refers = F.when(F.col("owner") != F.col("record_id"), F.col("owner"))
     write_archive(records.join(owners, "digest").withColumn("refers_to", refers).drop("owner", "rank")

@@ -77,7 +77,8 @@ def in_order(docs: DataFrame) -> DataFrame:
     every document meets the next one without a sort of all texts in one task.
     Rows without a doc_id come last; equal doc_ids are ordered by their text's hash.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 8 * tasks  # several for each task, so that tasks even out
     ranges = (docs.select("doc_id").repartitionByRange(parts, F.col("doc_id").desc_nulls_last())
               .groupBy(F.spark_partition_id().alias("part"))
               .agg(F.max("doc_id").alias("top"), F.count(F.lit(1)).alias("n")))
@@ -94,7 +95,7 @@ def in_order(docs: DataFrame) -> DataFrame:
                    ((F.col("part"), False), (before, True)))
     return (placed.withColumn("to", F.explode(F.when(leads, F.array(here, there)).otherwise(F.array(here))))
             .select(F.col("to.part").alias("part"), F.col("to.ahead").alias("ahead"), "doc_id", "mark", "text")
-            .repartition(parts, "part")
+            .repartition(tasks, "part")
             .sortWithinPartitions("part", "ahead", F.col("doc_id").desc_nulls_last(), "mark"))
 
 

@@ -82,22 +82,21 @@ def _beside(text: Column, span: Column) -> Column:
                     window(span["end"], F.least(span["end"] + NEAR, F.length(text))))
 
 
-def disclosing(near: DataFrame, docs: DataFrame, support: int = SUPPORT, share: float = SHARE,
+def disclosing(near: DataFrame, holders: DataFrame, docs: DataFrame, support: int = SUPPORT, share: float = SHARE,
                bits: float = BITS) -> DataFrame:
     """(protected, term) of the words that disclose a value.
 
-    ``near`` has protected (a value), term and mark (a text's hash), ``docs`` has text.
-    Equal texts count once beside a value and as many documents elsewhere.
+    ``near`` has protected (a value), term and mark (a text's hash), a row for
+    each document that has both; ``holders`` has protected and holders, its number
+    of documents; ``docs`` has text.  Words are counted for all
+    documents before the few near a value are picked.
     """
-    together = (near.distinct().groupBy("protected", "term").agg(F.count(F.lit(1)).alias("together"))
-                .where(F.col("together") >= support))
-    holders = near.select("protected", "mark").distinct().groupBy("protected").agg(
-        F.count(F.lit(1)).alias("holders"))
-    terms = together.select("term").distinct()
+    together = (near.groupBy("protected", "term")
+                .agg(F.count(F.lit(1)).alias("together"), F.count_distinct("mark").alias("texts"))
+                .where(F.col("texts") >= support))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
-    texts = docs.select(F.xxhash64("text").alias("mark"), F.explode(words).alias("term"))
-    seen = (texts.join(terms, "term", "left_semi").distinct()
-            .groupBy("term").agg(F.count(F.lit(1)).alias("seen")))
+    seen = (docs.select(F.explode(words).alias("term")).groupBy("term")
+            .agg(F.count(F.lit(1)).alias("seen")))
     total = docs.agg(F.count("text").alias("total"))
     part = F.col("together") / F.col("seen")
     return (together.join(seen, "term").join(holders, "protected").join(F.broadcast(total))
@@ -119,9 +118,14 @@ def personal_data(docs: DataFrame) -> DataFrame:
         F.flatten(F.transform("spans", lambda s: F.transform(_beside(F.col("text"), s), lambda w: F.struct(
             F.xxhash64(s["kind"], s["value"]).alias("protected"), w.alias("word"))))).alias("near")),
         "personal-data")
+    pairs = F.array_distinct(F.transform("near", lambda n: F.struct(
+        n["protected"].alias("protected"), n["word"]["value"].alias("term"))))
+    holders = (found.select(F.explode(F.array_distinct("near.protected")).alias("protected"))
+               .groupBy("protected").agg(F.count(F.lit(1)).alias("holders")))
+    told = disclosing(found.select("mark", F.explode(pairs).alias("pair")).select(
+        "mark", "pair.protected", "pair.term"), holders, docs)
     near = found.select("mark", F.explode("near").alias("near")).select(
         "mark", "near.protected", "near.word")
-    told = disclosing(near.select("mark", "protected", F.col("word.value").alias("term")), docs)
     terms = (near.withColumn("term", F.col("word.value")).join(told, ["protected", "term"])
              .groupBy("mark").agg(F.collect_set("word").alias("terms")))
     return found.join(terms, "mark", "left").select(

@@ -165,14 +165,14 @@ def delivery_report_job(spark: SparkSession, tables: str) -> DataFrame:
     write fails the run (``run_stream`` raises) instead of lowering a count.
     """
     run = run_folder(spark, "delivery_report")
-    out = Transport.files(f"{run}/topics")
+    posts, tweets = (Transport.files(f"{run}/{name}") for name in ("posts", "tweets"))
     counter = DeliveryCounter()
     spark.streams.addListener(counter)
     try:
         queries = {
-            POST_TOPIC: pipelines.ingest_posts(spark, table_path(tables, "post_feed"), out,
+            POST_TOPIC: pipelines.ingest_posts(spark, table_path(tables, "post_feed"), posts,
                                                f"{run}/checkpoint-posts", observe_as="posts"),
-            TWEET_TOPIC: pipelines.ingest_tweets(spark, table_path(tables, "tweet_feed"), out,
+            TWEET_TOPIC: pipelines.ingest_tweets(spark, table_path(tables, "tweet_feed"), tweets,
                                                  read_table(spark, tables, "keyword_rules"),
                                                  f"{run}/checkpoint-tweets", observe_as="tweets"),
         }
@@ -206,29 +206,36 @@ def publish_raw_job(spark: SparkSession, tables: str) -> DataFrame:
 
 # -- watching the stream ---------------------------------------------------------------
 
-def _print_and_store(folder: str, max_rows: int):
+def _print_rows(rows) -> None:
+    for row in rows:
+        print(*row, sep="\t")
+
+
+def _print_and_store(folder: str):
+    """Each micro-batch stored, then printed whole by the tasks that hold its rows."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
-        batch.show(max_rows, truncate=False)
+        batch.sparkSession.read.schema(batch.schema).parquet(
+            f"{folder}/batch_id={batch_id}").foreachPartition(_print_rows)
     return foreach_batch(write)
 
 
-def _watch(spark: SparkSession, tables: str, name: str, transform, max_rows: int) -> DataFrame:
+def _watch(spark: SparkSession, tables: str, name: str, transform) -> DataFrame:
     run = run_folder(spark, name)
     stream = transform(pipelines.read_both_feeds(spark, log(tables)))
-    run_stream(stream.writeStream.foreachBatch(_print_and_store(f"{run}/out", max_rows)),
+    run_stream(stream.writeStream.foreachBatch(_print_and_store(f"{run}/out")),
                f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out").drop("batch_id")
 
 
-def preview_job(spark: SparkSession, tables: str, max_rows: int = 20) -> DataFrame:
+def preview_job(spark: SparkSession, tables: str) -> DataFrame:
     """Text of every message of both topics, printed per micro-batch as it passes."""
-    return _watch(spark, tables, "preview", pipelines.message_text, max_rows)
+    return _watch(spark, tables, "preview", pipelines.message_text)
 
 
-def clean_all_text_job(spark: SparkSession, tables: str, max_rows: int = 20) -> DataFrame:
+def clean_all_text_job(spark: SparkSession, tables: str) -> DataFrame:
     """Cleaned text of every message of both topics, printed as it passes."""
-    return _watch(spark, tables, "clean_all_text", pipelines.clean_all_text, max_rows)
+    return _watch(spark, tables, "clean_all_text", pipelines.clean_all_text)
 
 
 # -- windowed counts ---------------------------------------------------------------------

@@ -19,6 +19,20 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return reader.parquet(table_path(folder, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def complete_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders below ``root`` whose write was committed, by name."""
+    if not path_exists(spark, root):
+        return []
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(str(mark.getPath().getParent()) for mark in found)
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

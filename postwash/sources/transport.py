@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from postwash.sources.tables import path_exists
 from postwash.schemas import MESSAGE
 
 
@@ -101,7 +102,8 @@ def topic_writer(messages: DataFrame, transport: Transport, checkpoint: str) ->
     Kafka routes each row by its ``topic`` column (at-least-once).  Files are
     written as Parquet partitioned by topic, with the write time as
     ``log_time``; the file sink is exactly-once and owns the metadata of its
-    folder, so give each writing query its own ``location``.
+    folder, so each writing query needs its own ``location``: a folder that
+    another query has written to is refused.
     """
     if transport.kind == "kafka":
         return (messages.writeStream.format("kafka")
@@ -109,6 +111,10 @@ def topic_writer(messages: DataFrame, transport: Transport, checkpoint: str) ->
                 .options(**transport.options)
                 .option("checkpointLocation", checkpoint)
                 .outputMode("append"))
+    spark = messages.sparkSession
+    if (path_exists(spark, f"{transport.location}/_spark_metadata")
+            and not path_exists(spark, f"{checkpoint}/metadata")):
+        raise ValueError(f"{transport.location} belongs to a query with another checkpoint")
     out = messages.select("value", "topic", F.current_timestamp().alias("log_time"))
     return (out.writeStream.format("parquet")
             .option("path", transport.location)

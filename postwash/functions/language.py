@@ -1,15 +1,15 @@
 """Deterministic language identification by stop-word vote.
 
 Each text votes for the languages whose stop words it uses: the language with
-the most distinct stop words found wins, ties go to the lowest code.  Text with
-letters but no stop word falls back to characters that only one language
-writes (for example 'ñ' or 'ß'), then to English.  Text without a letter has no
-language.  The verdict depends on the text alone.
+the most distinct stop words found wins, ties go to the feeds' main languages,
+then to the lowest code.  Text in another script than Latin has the script's
+most common language.  Latin text without a stop word falls back to characters
+that only one language writes (for example 'ñ' or 'ß'), then to English if it is
+short; longer text has no language then, nor has text without a letter.  The
+verdict depends on the text alone.
 
 The vote runs as an Arrow-batched pandas UDF: per row it is one tokenization
-and a few set intersections.  The same vote written as Spark expressions
-(``array_intersect`` against literal word lists) measured 2.5 to 4 times
-slower, because every row rebuilds hash sets of the word lists.
+and a few set intersections.
 """
 
 from __future__ import annotations
@@ -29,8 +29,20 @@ SPARK_STOP_WORD_LISTS = {
     "pt": "portuguese", "ru": "russian", "sv": "swedish", "tr": "turkish",
 }
 
-#: Languages detected by default: those the feeds are written in.
-DEFAULT_LANGUAGES = ("de", "en", "es", "fr", "pt")
+#: Languages detected by default: those with a stop-word list in Latin script.
+DEFAULT_LANGUAGES = ("da", "de", "en", "es", "fi", "fr", "hu", "it", "nl", "no", "pt", "sv", "tr")
+#: Languages that win a tie.
+MAIN_LANGUAGES = ("de", "en", "es", "fr", "pt")
+#: Words up to which a text without any stop word counts as the fallback language.
+SHORT = 6
+
+#: Scripts other than Latin: their most common language and their letters.
+SCRIPTS = {
+    "ar": "\u0600-\u06ff\u0750-\u077f", "el": "\u0370-\u03ff", "he": "\u0590-\u05ff",
+    "hi": "\u0900-\u097f", "ja": "\u3040-\u30ff", "ko": "\uac00-\ud7af", "ru": "\u0400-\u052f",
+    "th": "\u0e00-\u0e7f", "zh": "\u3400-\u9fff",
+}
+_SCRIPTS = [(code, re.compile(f"[{letters}]")) for code, letters in SCRIPTS.items()]
 
 #: Characters that, among the default languages, only one language writes.
 #: Used only when a text has no stop word at all.
@@ -55,6 +67,7 @@ def stop_words(code: str) -> tuple[str, ...]:
 def language_voter(languages: tuple[str, ...] = DEFAULT_LANGUAGES, fallback: str | None = "en"):
     """A plain Python function text -> code implementing the vote (for one row)."""
     codes = sorted(languages)
+    codes.sort(key=lambda c: c not in MAIN_LANGUAGES)
     lists = [(c, frozenset(stop_words(c))) for c in codes]
     distinctive = [(c, frozenset(DISTINCTIVE_CHARACTERS[c])) for c in codes
                    if c in DISTINCTIVE_CHARACTERS]
@@ -63,6 +76,11 @@ def language_voter(languages: tuple[str, ...] = DEFAULT_LANGUAGES, fallback: str
         if text is None or not any(ch.isalpha() for ch in text):
             return None
         lowered = text.lower()
+        if not lowered.isascii():
+            letters = sum(map(str.isalpha, lowered))
+            count, script = max((len(found.findall(lowered)), code) for code, found in _SCRIPTS)
+            if 2 * count > letters:
+                return script
         found = set(_TOKEN.findall(lowered))
         best, winner = 0, None
         for code, words in lists:
@@ -75,7 +93,7 @@ def language_voter(languages: tuple[str, ...] = DEFAULT_LANGUAGES, fallback: str
             for code, chars in distinctive:
                 if ch in chars:
                     return code
-        return fallback
+        return fallback if len(found) <= SHORT else None
 
     return vote
 

@@ -20,19 +20,18 @@ from pyspark.sql import functions as F
 
 from postwash.functions.text import has_letter
 
-#: Characters of a text that are profiled or scored.
+#: Characters of a sample that are profiled.
 PROFILE_PREFIX = 1000
-#: More labels than this is not a language set but a data problem.
-MAX_LANGUAGES = 500
 
 
-def trigrams(text: Column | str, prefix: int = PROFILE_PREFIX) -> Column:
-    """All overlapping 3-character runs of the lower-cased first ``prefix``
-    characters (spaces, line feeds and punctuation included); [] when shorter."""
-    t = F.substring(F.lower(F.col(text) if isinstance(text, str) else text), 1, prefix)
-    # A zero-width lookahead captures every overlapping run of three code points
-    # in one regex pass, inside generated code.
-    return F.coalesce(F.regexp_extract_all(t, F.lit(r"(?s)(?=(.{3}))"), F.lit(1)),
+def trigrams(text: Column | str, prefix: int | None = None) -> Column:
+    """All overlapping 3-character runs of the lower-cased text, or of its
+    first ``prefix`` characters (spaces, line feeds and punctuation included); [] when shorter."""
+    t = F.lower(F.col(text) if isinstance(text, str) else text)
+    if prefix is not None:
+        t = F.substring(t, 1, prefix)
+    # The lookahead captures three code points and the match takes one, so runs overlap.
+    return F.coalesce(F.regexp_extract_all(t, F.lit(r"(?s)(?=(.{3}))."), F.lit(1)),
                       F.array().cast("array<string>"))
 
 
@@ -52,12 +51,9 @@ def fit_language_profiles(samples: DataFrame, text: str = "text", label: str = "
 
 
 def _summary(profiles: DataFrame) -> tuple[list[tuple[str, int]], int]:
-    """Per language: the weight of an unseen gram; checked to be a bounded list."""
+    """Per language: the weight of an unseen gram."""
     vocabulary = profiles.select("gram").distinct().count()
-    totals = (profiles.groupBy("lang").agg(F.sum("n").alias("N"))
-              .limit(MAX_LANGUAGES + 1).collect())
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError("too many languages in the profiles")
+    totals = (profiles.groupBy("lang").agg(F.sum("n").alias("N")).collect())
     import math
     unseen = [(r["lang"], int(round(1e6 * math.log(1.0 / (r["N"] + vocabulary)))))
               for r in sorted(totals, key=lambda r: r["lang"])]
@@ -65,7 +61,7 @@ def _summary(profiles: DataFrame) -> tuple[list[tuple[str, int]], int]:
 
 
 def detect_with_profiles(df: DataFrame, key: str, text: str, profiles: DataFrame,
-                         out: str = "detected", prefix: int = PROFILE_PREFIX) -> DataFrame:
+                         out: str = "detected", prefix: int | None = None) -> DataFrame:
     """Add ``out``: the best-scoring profile language of each row's text.
 
     ``key`` must identify rows.  Ties go to the lowest code; text without a

@@ -2,26 +2,18 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postwash.functions.text import tokens
 
-#: Largest lexicon inlined into the plan as a literal map.  A lexicon is a
-#: curated word list; anything bigger goes through a broadcast join instead.
-MAX_INLINE_LEXICON = 20_000
-
 
 def lexicon_entries(lexicon: DataFrame, token: str = "token", weight: str = "weight"
                     ) -> list[tuple[str, int]]:
-    """Fetch a lexicon of bounded size as (token, weight) pairs.
-
-    Raises when the lexicon is larger than ``MAX_INLINE_LEXICON``; callers
-    then use :func:`postwash.operators.sentiment.score_by_join`.
-    """
-    rows = lexicon.select(token, weight).limit(MAX_INLINE_LEXICON + 1).collect()
-    if len(rows) > MAX_INLINE_LEXICON:
-        raise OverflowError("lexicon too large to inline")
+    """A lexicon, which is a curated word list, as (token, weight) pairs."""
+    rows = lexicon.select(token, weight).collect()
     return [(r[0], int(r[1])) for r in rows if r[0] is not None and r[1] is not None]
 
 
@@ -35,7 +27,8 @@ def lexicon_score(text: Column | str, entries: list[tuple[str, int]]) -> Column:
     """
     if not entries:
         return F.lit(0.0)
-    lookup = F.create_map(*[x for t, w in entries for x in (F.lit(t), F.lit(w))])
+    # One constant, whatever the lexicon's size; Spark parses it once per plan.
+    lookup = F.from_json(F.lit(json.dumps(dict(entries))), "map<string, bigint>")
     hits = F.filter(F.transform(tokens(text), lambda t: F.try_element_at(lookup, t)),
                     lambda w: w.isNotNull())
     total = F.aggregate(hits, F.lit(0).cast("long"), lambda acc, w: acc + w)

@@ -5,21 +5,20 @@ underscore of its lower-cased form.  A rule hits a tweet when every token of
 the rule is among the tweet's tokens, in any order; a rule with no token hits
 nothing.  So 'coffee' hits '#Coffee' but not 'coffeehouse'.
 
-Matching many rules is a join of tweets with the rule table.  The rule table
-is a list of tracked keywords, bounded in practice; it is broadcast only after
-its size is checked, and otherwise the join is keyed on each rule's first term.
+Rules are found by their first term, among the distinct tokens of a tweet, so a
+tweet is compared only with rules that share a word with it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postwash.functions.text import contains_all_terms, keyword_terms, tokens
 
-#: Largest rule table that is broadcast to every task.
-MAX_BROADCAST_RULES = 100_000
-
 
 def distinct_rules(rules: DataFrame, column: str = "keyword") -> DataFrame:
     """Distinct keyword values, exact and case-sensitive ('' is one rule)."""
@@ -38,50 +37,39 @@ def _rule_terms(rules: DataFrame, column: str) -> DataFrame:
             .where(F.size("_terms") > 0))
 
 
-def rule_hits(tweets: DataFrame, rules: DataFrame, text: str = "text", column: str = "keyword",
-              broadcast_limit: int = MAX_BROADCAST_RULES) -> DataFrame:
+def rule_hits(tweets: DataFrame, rules: DataFrame, text: str = "text",
+              column: str = "keyword") -> DataFrame:
     """One row per (tweet row, distinct rule) hit: the tweet's columns plus ``keyword``.
 
-    Small rule tables are broadcast (checked by counting them first), so the
-    tweets, possibly a stream, are never shuffled.  Beyond the limit, each
-    tweet is exploded into its distinct tokens and joined on the rule's first
-    term, which keeps the join an equi-join on a hashed key.
+    A hash join on the first term; Spark broadcasts the rules if their size allows.
     """
-    terms = _rule_terms(rules, column)
-    with_tokens = tweets.withColumn("_tokens", tokens(text))
-    n_rules = terms.count()
-    if n_rules <= broadcast_limit:
-        hits = with_tokens.join(F.broadcast(terms),
-                                contains_all_terms(F.col("_tokens"), F.col("_terms")), "inner")
-    else:
-        keyed = terms.withColumn("_first", F.col("_terms")[0])
-        exploded = with_tokens.withColumn("_first", F.explode(F.array_distinct("_tokens")))
-        hits = (exploded.join(keyed, "_first", "inner")
-                .where(contains_all_terms(F.col("_tokens"), F.col("_terms"))).drop("_first"))
-    return hits.drop("_tokens", "_terms")
-
-
-def match_rules(tweets: DataFrame, rules: DataFrame, text: str = "text", column: str = "keyword",
-                broadcast_limit: int = MAX_BROADCAST_RULES) -> DataFrame:
+    keyed = _rule_terms(rules, column).withColumn("_first", F.col("_terms")[0])
+    exploded = (tweets.withColumn("_tokens", F.array_distinct(tokens(text)))
+                .withColumn("_first", F.explode("_tokens")))
+    return (exploded.join(keyed, "_first")
+            .where(contains_all_terms(F.col("_tokens"), F.col("_terms")))
+            .drop("_first", "_tokens", "_terms"))
+
+
+def match_rules(tweets: DataFrame, rules: DataFrame, text: str = "text",
+                column: str = "keyword") -> DataFrame:
     """Keep each tweet row hit by at least one rule, once however many it hits.
 
-    Repeated deliveries of a tweet stay repeated: this is a semi-join, not a
-    deduplication.
+    Repeated deliveries of a tweet stay repeated.  The tracked keywords become
+    an index from first term to rules, a constant of the plan, so each row is
+    judged alone: in batch and on a stream alike, without a shuffle.
     """
-    terms = _rule_terms(rules, column)
-    n_rules = terms.count()
-    with_tokens = tweets.withColumn("_tokens", tokens(text))
-    if n_rules <= broadcast_limit:
-        kept = with_tokens.join(F.broadcast(terms),
-                                contains_all_terms(F.col("_tokens"), F.col("_terms")), "left_semi")
-        return kept.drop("_tokens")
-    # Beyond the limit: key each tweet row, find its hits by the first-term
-    # join, then keep the keys that hit something.
-    keyed_rows = with_tokens.withColumn("_row", F.monotonically_increasing_id())
-    keyed_terms = terms.withColumn("_first", F.col("_terms")[0])
-    exploded = keyed_rows.select("_row", "_tokens",
-                                 F.explode(F.array_distinct("_tokens")).alias("_first"))
-    hit_rows = (exploded.join(keyed_terms, "_first")
-                .where(contains_all_terms(F.col("_tokens"), F.col("_terms")))
-                .select("_row").distinct())
-    return keyed_rows.join(hit_rows, "_row", "left_semi").drop("_row", "_tokens")
+    index: dict[str, list[list[str]]] = defaultdict(list)
+    for row in _rule_terms(rules, column).select("_terms").collect():
+        index[row[0][0]].append(list(row[0]))
+    if not index:
+        return tweets.where(F.lit(False))
+    lookup = F.from_json(F.lit(json.dumps(index)), "map<string, array<array<string>>>")
+    first = F.array(*map(F.lit, index))
+
+    def hit(found: Column) -> Column:
+        return F.exists(F.array_intersect(found, first), lambda token: F.exists(
+            F.try_element_at(lookup, token), lambda terms: contains_all_terms(found, terms)))
+
+    judged = F.element_at(F.transform(F.array(tokens(text)), hit), 1)
+    return tweets.where(F.coalesce(judged, F.lit(False)))

@@ -3,38 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from postwash.functions.sentiment import lexicon_entries, lexicon_score
-from postwash.functions.text import tokens
-
-
-def score_by_join(df: DataFrame, column: str, lexicon: DataFrame,
-                  out: str = "sentiment_score") -> DataFrame:
-    """Lexicon score through a join, for lexicons too large to inline.
-
-    Token occurrences are joined to the lexicon (Spark picks broadcast or
-    shuffle from the lexicon's measured size) and summed per row.  Batch only.
-    """
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    occurrences = keyed.select("_row", F.explode(tokens(column)).alias("token"))
-    sums = (occurrences.join(lexicon.select("token", "weight"), "token")
-            .groupBy("_row")
-            .agg((F.sum("weight").cast("double") / (F.count(F.lit(1)) * F.lit(1000.0))).alias(out)))
-    return (keyed.join(sums, "_row", "left")
-            .withColumn(out, F.coalesce(F.col(out), F.lit(0.0))).drop("_row"))
 
 
 def score_sentiment(df: DataFrame, column: str, lexicon: DataFrame,
                     out: str = "sentiment_score") -> DataFrame:
     """Add ``out``: the mean lexicon weight / 1000 of the column's tokens, 0 without a match.
 
-    A lexicon of bounded size is inlined as a literal map, which keeps the
-    score row-local (and usable on streams); a larger one goes through
-    :func:`score_by_join`.
+    The lexicon becomes a constant of the plan, so scores are row-local and work
+    on streams as well.
     """
-    try:
-        entries = lexicon_entries(lexicon)
-    except OverflowError:
-        return score_by_join(df, column, lexicon, out)
-    return df.withColumn(out, lexicon_score(column, entries))
+    return df.withColumn(out, lexicon_score(column, lexicon_entries(lexicon)))

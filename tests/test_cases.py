@@ -111,4 +111,4 @@ def test_keyword_rules(spark):
                                    ("",)], "keyword string")
     got = sorted(r.id for r in match_rules(tweets, rules).collect())
     assert got == ["1", "3", "4", "4"]
-    assert match_rules(tweets, rules, broadcast_limit=0).count() == 4
+    assert match_rules(tweets, rules).count() == 4

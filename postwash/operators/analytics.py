@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from postwash.functions.codec import decode_value, extract_field, parse_json
 from postwash.functions.language import DEFAULT_LANGUAGES, detect_language, is_english
 from postwash.functions.sentiment import lexicon_score
+from postwash.functions.text import tokens
 from postwash.functions.times import epoch_to_timestamp, parse_timestamp, utc_day, utc_hour_start
 from postwash.operators.clean import clean_fields
+from postwash.operators.feeds import filter_community
+from postwash.operators.rules import distinct_rules, rule_hits
 from postwash.schemas import POST_TOPIC, TWEET_TOPIC
+from postwash.streaming.dedup import key_digest
 
 #: Relative error of HyperLogLog distinct counts (about 1%).
 DISTINCT_RSD = 0.01
@@ -27,21 +31,21 @@ HLL_LG_K = 16
 QUANTILE_ACCURACY = 10_000
 
 
-def latest_deliveries(posts: DataFrame, with_count: bool = False) -> DataFrame:
-    """One row per post id: its latest delivery.
+def latest_deliveries(posts: DataFrame, *columns: str, with_count: bool = False) -> DataFrame:
+    """One row per post id: the id and ``columns`` (default: all) of its latest delivery.
 
     Latest means greatest ``fetched_at``, then highest ``score``, then highest
-    ``num_comments`` (null lowest), then the remaining columns, so the choice is
-    deterministic.  ``with_count`` adds ``deliveries``, the rows of that id.
+    ``num_comments`` (null lowest), then the named columns, so the choice is
+    deterministic.  Name the columns that are needed: only they are read and
+    shuffled.  ``with_count`` adds ``deliveries``, the rows of that id.
     """
     order = ["fetched_at", "score", "num_comments"]
-    rest = [c for c in posts.columns if c not in order and c != "id"]
-    aggs = [F.max(F.struct(*order, *rest)).alias("_row")]
+    wanted = [c for c in columns or posts.columns if c != "id"]
+    aggs = [F.max(F.struct(*order, *[c for c in wanted if c not in order])).alias("_row")]
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("deliveries"))
-    out = posts.groupBy("id").agg(*aggs)
-    cols = [F.col("_row").getField(c).alias(c) for c in posts.columns if c != "id"]
-    return out.select("id", *cols, *(["deliveries"] if with_count else []))
+    cols = [F.col("_row").getField(c).alias(c) for c in wanted]
+    return posts.groupBy("id").agg(*aggs).select("id", *cols, *(["deliveries"] if with_count else []))
 
 
 def _ranked(df: DataFrame, order: list[Column], n: int) -> DataFrame:
@@ -123,18 +127,23 @@ def english_share_by_hour(messages: DataFrame,
 
 
 def duplicate_groups(messages: DataFrame) -> DataFrame:
-    """Cleaned (title, text) keys held by two or more post messages."""
+    """Cleaned (title, text) keys held by two or more post messages.
+
+    Grouped by a digest of the key: the distinct counts copy each row, and a
+    digest is small where a text can be long.
+    """
     cleaned = clean_fields(messages.where(F.col("topic") == POST_TOPIC))
-    return (cleaned.groupBy("title", "text")
-            .agg(F.count(F.lit(1)).alias("copies"),
+    return (cleaned.groupBy(key_digest(["title", "text"]).alias("_key"))
+            .agg(F.any_value(F.struct("title", "text")).alias("_row"),
+                 F.count(F.lit(1)).alias("copies"),
                  F.countDistinct("author").alias("authors"),
                  F.countDistinct("subreddit").alias("communities"))
-            .where(F.col("copies") >= 2))
+            .where(F.col("copies") >= 2).select("_row.*", "copies", "authors", "communities"))
 
 
 def cross_posts(posts: DataFrame) -> DataFrame:
     """Exact (title, body) pairs posted under several ids by several authors."""
-    latest = latest_deliveries(posts)
+    latest = latest_deliveries(posts, "title", "selftext", "author", "subreddit")
     kept = latest.where(F.col("title").isNotNull() & F.col("selftext").isNotNull()
                         & (F.col("selftext") != F.lit("")))
     return (kept.groupBy("title", "selftext")
@@ -147,14 +156,14 @@ def cross_posts(posts: DataFrame) -> DataFrame:
 def language_mix_by_community(posts: DataFrame,
                               languages: tuple[str, ...] = DEFAULT_LANGUAGES) -> DataFrame:
     """Posts per (community, detected language of the body)."""
-    latest = latest_deliveries(posts)
+    latest = latest_deliveries(posts, "subreddit", "selftext")
     return (latest.select("subreddit", detect_language("selftext", languages).alias("lang"))
             .groupBy("subreddit", "lang").agg(F.count(F.lit(1)).alias("posts")))
 
 
 def community_sentiment(posts: DataFrame, lexicon: list[tuple[str, int]]) -> DataFrame:
     """Per community: posts, mean lexicon score, positive and negative posts."""
-    scored = latest_deliveries(posts).select(
+    scored = latest_deliveries(posts, "subreddit", "selftext").select(
         "subreddit", lexicon_score("selftext", lexicon).alias("score"))
     return scored.groupBy("subreddit").agg(
         F.count(F.lit(1)).alias("posts"), F.avg("score").alias("mean_score"),
@@ -162,22 +171,94 @@ def community_sentiment(posts: DataFrame, lexicon: list[tuple[str, int]]) -> Dat
         F.count_if(F.col("score") < 0).cast("long").alias("negative"))
 
 
-def hourly_sentiment(posts: DataFrame, tweets: DataFrame,
-                     lexicon: list[tuple[str, int]]) -> DataFrame:
-    """Per feed and UTC hour of the record's own time: records and mean score."""
-    post_records = latest_deliveries(posts).select(
-        F.lit("reddit").alias("source"), F.col("selftext").alias("text"),
+def timed_records(posts: DataFrame, tweets: DataFrame) -> DataFrame:
+    """(source, id, text, time) of every post and tweet with a usable time, once each."""
+    post_records = latest_deliveries(posts, "selftext", "created_utc").select(
+        F.lit("reddit").alias("source"), "id", F.col("selftext").alias("text"),
         epoch_to_timestamp("created_utc").alias("time"))
     tweet_records = (tweets.groupBy("id").agg(F.min(F.struct("text", "created_at")).alias("_t"))
-                     .select(F.lit("twitter").alias("source"), F.col("_t.text").alias("text"),
+                     .select(F.lit("twitter").alias("source"), "id", F.col("_t.text").alias("text"),
                              parse_timestamp(F.col("_t.created_at")).alias("time")))
-    records = post_records.unionByName(tweet_records).where(F.col("time").isNotNull())
-    return (records.select("source", utc_hour_start("time").alias("hour_start"),
-                           lexicon_score("text", lexicon).alias("score"))
+    return post_records.unionByName(tweet_records).where(F.col("time").isNotNull())
+
+
+def hourly_sentiment(posts: DataFrame, tweets: DataFrame,
+                     lexicon: list[tuple[str, int]]) -> DataFrame:
+    """Per feed and UTC hour of the record's own time: records and mean score."""
+    return (timed_records(posts, tweets)
+            .select("source", utc_hour_start("time").alias("hour_start"),
+                    lexicon_score("text", lexicon).alias("score"))
             .groupBy("source", "hour_start")
             .agg(F.count(F.lit(1)).alias("records"), F.avg("score").alias("mean_score")))
 
 
+def keyword_sentiment(posts: DataFrame, tweets: DataFrame, rules: DataFrame,
+                      lexicon: list[tuple[str, int]]) -> DataFrame:
+    """Per tracked keyword, feed and UTC day: mentions and their lexicon sentiment.
+
+    A record mentions a keyword as a tweet is hit by a rule: it holds all the
+    keyword's tokens.  Records are scored once, before they meet the keywords.
+    """
+    records = timed_records(posts, tweets).select(
+        "source", "text", utc_day("time").alias("day"), lexicon_score("text", lexicon).alias("score"))
+    return (rule_hits(records, rules).groupBy("keyword", "source", "day")
+            .agg(F.count(F.lit(1)).alias("mentions"), F.avg("score").alias("mean_score"),
+                 F.count_if(F.col("score") > 0).cast("long").alias("positive"),
+                 F.count_if(F.col("score") < 0).cast("long").alias("negative")))
+
+
+def trending_terms(tweets: DataFrame, n: int = 10, history: int = 7) -> DataFrame:
+    """Per UTC day, the ``n`` terms whose use in tweets rises most above normal.
+
+    ``usual`` is a term's mean number of tweets over the ``history`` days
+    before, and score = (tweets - usual) / sqrt(usual + 1).  The first
+    ``history`` days have no past to compare with and give no rows.  A term has
+    one row per day when its past is looked up, and each task keeps only its
+    own best ``n`` terms of a day before the days are brought together.
+    """
+    timed = (tweets.select("id", "text", utc_day(parse_timestamp("created_at")).alias("day"))
+             .where(F.col("day").isNotNull()))
+    distinct = timed.groupBy("id").agg(F.min(F.struct("day", "text")).alias("_t")).select("_t.*")
+    counts = (distinct.select("day", F.explode(F.array_distinct(tokens("text"))).alias("token"))
+              .groupBy("day", "token").agg(F.count(F.lit(1)).alias("tweets"))
+              .withColumn("_n", F.unix_date("day")))
+    past = Window.partitionBy("token").orderBy("_n").rangeBetween(-history, -1)
+    usual = F.coalesce(F.sum("tweets").over(past), F.lit(0)) / F.lit(float(history))
+    score = F.round((F.col("tweets") - F.col("usual")) / F.sqrt(F.col("usual") + 1), 6)
+    start = timed.agg(F.date_add(F.min("day"), history)).scalar()
+    best = Window.partitionBy("day").orderBy(F.desc("score"), F.asc("token"))
+    return (counts.withColumn("usual", usual).withColumn("score", score).where(F.col("day") >= start)
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+            .select("day", "rank", "token", "tweets", "usual", "score"))
+
+
+def related_communities(posts: DataFrame, n: int = 5) -> DataFrame:
+    """Per community, the ``n`` others whose authors overlap most with its own.
+
+    Similarity is the number of shared authors over the authors of either.
+    Authors who post in the same set of communities are counted as one weighted
+    set first, so pairs of communities are formed once per set, not per author.
+    """
+    authors = (posts.select(valid_author("author").alias("author"), "subreddit")
+               .where(F.col("author").isNotNull() & F.col("subreddit").isNotNull())
+               .groupBy("author").agg(F.sort_array(F.collect_set("subreddit")).alias("communities")))
+    sets = authors.groupBy("communities").agg(F.count(F.lit(1)).alias("n"))
+    sizes = (sets.select(F.explode("communities").alias("subreddit"), "n")
+             .groupBy("subreddit").agg(F.sum("n").alias("size")))
+    shared = (sets.where(F.size("communities") > 1)
+              .select("communities", "n", F.explode("communities").alias("subreddit"))
+              .select("subreddit", "n", F.explode("communities").alias("related"))
+              .where(F.col("subreddit") != F.col("related"))
+              .groupBy("subreddit", "related").agg(F.sum("n").alias("shared")))
+    either = F.col("size") + F.col("related_size") - F.col("shared")
+    best = Window.partitionBy("subreddit").orderBy(F.desc("similarity"), F.asc("related"))
+    return (shared.join(sizes, "subreddit")
+            .join(sizes.select(F.col("subreddit").alias("related"), F.col("size").alias("related_size")), "related")
+            .withColumn("similarity", F.col("shared") / either)
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+            .select("subreddit", "rank", "related", "shared", "similarity"))
+
+
 def distinct_authors_approx(posts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """HyperLogLog estimate of distinct named authors per community."""
     return posts.groupBy("subreddit").agg(
@@ -204,8 +285,6 @@ def dedup_key_cardinality_approx(messages: DataFrame, lg_k: int = HLL_LG_K) -> D
 
 def rule_hit_counts(tweets: DataFrame, rules: DataFrame) -> DataFrame:
     """Per distinct keyword: distinct tweets hit and distinct non-null authors."""
-    from postwash.operators.rules import distinct_rules, rule_hits
-
     hits = (rule_hits(tweets.select("id", "text", "author_id"), rules)
             .groupBy("keyword")
             .agg(F.countDistinct("id").alias("tweets"), F.countDistinct("author_id").alias("authors")))
@@ -216,9 +295,7 @@ def rule_hit_counts(tweets: DataFrame, rules: DataFrame) -> DataFrame:
 
 def newest_posts(posts: DataFrame, community: str = "all", n: int = 5) -> DataFrame:
     """The n newest posts of a community ('all' for every one), newest first."""
-    from postwash.operators.feeds import filter_community
-
-    latest = latest_deliveries(filter_community(posts, community))
+    latest = latest_deliveries(filter_community(posts, community), "title", "created_utc")
     return _ranked(latest.select("id", "title", "created_utc"),
                    [F.desc("created_utc"), F.asc("id")], n).select("id", "title", "created_utc", "rank")
 

@@ -20,11 +20,6 @@ from postwash.functions.text import flatten_newlines
 from postwash.schemas import CLEAN_DEFAULTS, CLEAN_POST, RAW_POST
 
 
-def decode_messages(messages: DataFrame, value: str = "value", out: str = "json") -> DataFrame:
-    """Add the message text: bytes decoded as UTF-8 with U+FFFD for bad bytes."""
-    return messages.withColumn(out, decode_value(value))
-
-
 def select_post_fields(messages: DataFrame, keep: Iterable[str] = (),
                        schema=CLEAN_POST) -> DataFrame:
     """Parse message values against the post schema and flatten the struct.

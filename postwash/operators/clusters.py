@@ -1,16 +1,10 @@
 """Repost clusters: connected components of posts linked by shared text.
 
 Two posts are linked when they share a title, or a body, of at least a
-minimum length.  Links are never materialized as pairs: each post points to
-the shared texts it holds (a bipartite graph of posts and texts), and labels
-propagate through that graph until no label changes.  The label of a component
-is its smallest post id.
-
-Each round is two aggregations (min over a text's posts, min over a post's
-texts) that Spark partially aggregates, so a text shared by a large share of
-the posts is combined in every task before its shuffle.  The label table is
-checkpointed every round, which cuts the lineage and lets a lost executor
-recompute one round instead of all of them.
+minimum length.  Links are never materialized as pairs: each post is linked to
+the smallest post id that holds the same text, which connects the same posts
+with one edge per post and text.  The smallest id is an aggregate, which Spark
+combines in every task before the shuffle, however many posts share a text.
 """
 
 from __future__ import annotations
@@ -19,43 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postwash.operators.analytics import latest_deliveries
-from postwash.session import shared_root
+from postwash.operators.components import connected_components
 
 
 def text_links(posts: DataFrame, min_length: int = 20) -> DataFrame:
-    """Edges (id, k) from each post to each shared text it holds.
+    """Edges (id, first) from each post to the smallest id that shares a text with it.
 
-    ``k`` is a SHA-256 digest of the field name and value; only texts held by
-    at least two posts are kept, since the others link nothing.
+    Texts are compared by a SHA-256 digest of the field name and value.
     """
     def field(name: str) -> DataFrame:
         value = F.col(name)
         return (posts.where(value.isNotNull() & (F.length(value) >= min_length))
                 .select("id", F.unhex(F.sha2(F.concat(F.lit(name + ":"), value), 256)).alias("k")))
 
-    edges = field("title").unionByName(field("selftext")).distinct()
-    shared = edges.groupBy("k").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
-    return edges.join(shared.select("k"), "k", "left_semi")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """(id, component) for every id of a bipartite (id, k) edge table.
-
-    The component is the smallest id reachable through shared ``k`` values.
-    Runs until a round changes no label, however many rounds that takes.
-    """
-    shared_root(edges.sparkSession)  # checkpointing needs the shared folder
-    edges = edges.checkpoint()
-    labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    while True:
-        per_text = (edges.join(labels, "id").groupBy("k").agg(F.min("label").alias("kl")))
-        relabelled = (edges.join(per_text, "k").groupBy("id")
-                      .agg(F.min("kl").alias("label"))).checkpoint()
-        changed = (relabelled.alias("n").join(labels.alias("o"), "id")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = relabelled
-        if changed == 0:
-            return labels.select("id", F.col("label").alias("component"))
+    held = field("title").unionByName(field("selftext"))
+    first = held.groupBy("k").agg(F.min("id").alias("first"), F.max("id").alias("_last"))
+    return (held.join(first.where(F.col("first") != F.col("_last")), "k")
+            .where(F.col("id") != F.col("first")).select("id", "first"))
 
 
 def repost_clusters(posts: DataFrame, min_length: int = 20) -> DataFrame:
@@ -63,9 +37,7 @@ def repost_clusters(posts: DataFrame, min_length: int = 20) -> DataFrame:
 
     Each post is taken from its latest delivery first.
     """
-    latest = latest_deliveries(posts.select("id", "title", "selftext", "fetched_at", "score",
-                                            "num_comments"))
-    components = connected_components(text_links(latest, min_length))
+    components = connected_components(text_links(latest_deliveries(posts, "title", "selftext"), min_length))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return (components.join(sizes, "component").where(F.col("size") >= 2)
-            .select("id", F.col("component").alias("cluster_id"), "size"))
+    return (components.join(sizes, "component")
+            .select(F.col("node").alias("id"), F.col("component").alias("cluster_id"), "size"))

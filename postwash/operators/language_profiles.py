@@ -6,22 +6,31 @@ round(1e6 * ln((n + 1) / (N + V))), with N the language's gram total and V the
 distinct grams over all languages.  Integer weights make sums exact and equal
 across engines.
 
-Detection scores a text against every language: the sum of weights of its
-grams, where an unseen gram weighs round(1e6 * ln(1 / (N + V))).  Batch
-scoring explodes grams, joins them to the profiles (broadcast when the profile
-table is small, else shuffled by gram), and sums per text, with partial
-aggregation before the shuffle.
+Detection judges each row alone, so it works on streams as in batch.  Only
+grams that make up at least ``RARE`` of a language's total tell languages
+apart, which bounds what tasks hold at 1 / ``RARE`` grams for each language,
+however many samples were profiled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import math
+import unicodedata
+from collections.abc import Callable
 
-from postwash.functions.text import has_letter
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 #: Characters of a sample that are profiled.
 PROFILE_PREFIX = 1000
+#: Share of a language's grams below which a gram counts as unseen.
+RARE = 1e-5
+#: Share from which a gram is usual in a language.
+USUAL = 2e-4
+#: A text in a profiled language consists of its usual grams to this share at least.
+FAMILIAR = 0.58
 
 
 def trigrams(text: Column | str, prefix: int | None = None) -> Column:
@@ -42,46 +51,46 @@ def fit_language_profiles(samples: DataFrame, text: str = "text", label: str = "
         F.lower(label).alias("lang"), F.explode(trigrams(text, prefix)).alias("gram"))
     counts = labelled.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("_N"))
-    vocabulary = counts.select("gram").distinct().count()
-    return (counts.join(F.broadcast(totals), "lang")
-            .withColumn("weight", F.round(F.lit(1e6) * F.log((F.col("n") + 1)
-                                                              / (F.col("_N") + F.lit(vocabulary))))
+    vocabulary = counts.agg(F.countDistinct("gram")).scalar()
+    return (counts.join(totals, "lang")
+            .withColumn("weight", F.round(F.lit(1e6) * F.log((F.col("n") + 1) / (F.col("_N") + vocabulary)))
                         .cast("long"))
             .select("lang", "gram", "n", "weight"))
 
 
-def _summary(profiles: DataFrame) -> tuple[list[tuple[str, int]], int]:
-    """Per language: the weight of an unseen gram."""
-    vocabulary = profiles.select("gram").distinct().count()
-    totals = (profiles.groupBy("lang").agg(F.sum("n").alias("N")).collect())
-    import math
-    unseen = [(r["lang"], int(round(1e6 * math.log(1.0 / (r["N"] + vocabulary)))))
-              for r in sorted(totals, key=lambda r: r["lang"])]
-    return unseen, vocabulary
+def profile_judge(profiles: DataFrame, known_only: bool = False) -> Callable[[str | None], str | None]:
+    """A function text -> code that holds the common grams of ``profiles``."""
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
+    common = profiles.select("lang", "gram", share.alias("share")).where(F.col("share") >= RARE).toPandas()
+    codes = sorted(common["lang"].unique())
+    grams = {gram: i for i, gram in enumerate(common["gram"].unique())}
+    logs = np.full((len(grams) + 1, len(codes)), math.log(RARE))
+    logs[common["gram"].map(grams), common["lang"].map(codes.index)] = np.log(common["share"])
+
+    def judge(text: str | None) -> str | None:
+        if not codes or text is None or not any(map(str.isalpha, text)):
+            return None
+        t = unicodedata.normalize("NFC", text).lower()
+        found = logs[[grams.get(t[i:i + 3], -1) for i in range(max(len(t) - 2, 1))]]
+        best = int(found.sum(axis=0).argmax())
+        if known_only and (found[:, best] >= math.log(USUAL)).mean() < FAMILIAR:
+            return None
+        return codes[best]
 
+    return judge
 
-def detect_with_profiles(df: DataFrame, key: str, text: str, profiles: DataFrame,
-                         out: str = "detected", prefix: int | None = None) -> DataFrame:
-    """Add ``out``: the best-scoring profile language of each row's text.
 
-    ``key`` must identify rows.  Ties go to the lowest code; text without a
-    letter gets null.  Batch only.
+def detect_with_profiles(text: Column | str, profiles: DataFrame, known_only: bool = False) -> Column:
+    """The profiled language that a text resembles most, by the whole text.
+
+    Ties go to the lowest code; null and text without a letter give null.  With
+    ``known_only``, so does text whose grams are mostly unusual in every
+    profiled language, as it is written in another one.
     """
-    unseen, _ = _summary(profiles)
-    codes = [c for c, _ in unseen]
-    unseen_map = F.create_map(*[x for c, u in unseen for x in (F.lit(c), F.lit(u))])
-    rows = df.select(key, text)
-    grams = rows.select(key, F.explode(trigrams(text, prefix)).alias("gram"))
-    seen = (grams.join(profiles.select("lang", "gram", "weight"), "gram")
-            .groupBy(key, "lang")
-            .agg(F.sum(F.col("weight") - F.element_at(unseen_map, F.col("lang"))).alias("excess")))
-    per_row = seen.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("lang", "excess")))
-                                    .alias("_excess"))
-    scored = rows.withColumn("_g", F.size(trigrams(text, prefix))).join(per_row, key, "left")
-    ballots = [F.struct((F.col("_g").cast("long") * F.lit(u).cast("long")
-                         + F.coalesce(F.element_at(F.col("_excess"), F.lit(c)), F.lit(0))).alias("s"),
-                        F.lit(-i).alias("tie"), F.lit(c).alias("code"))
-               for i, (c, u) in enumerate(unseen)]
-    best = F.array_max(F.array(*ballots)).getField("code") if codes else F.lit(None)
-    verdict = F.when(has_letter(text), best)
-    return df.join(scored.select(key, verdict.alias(out)), key, "left")
+    judge = profile_judge(profiles, known_only)
+
+    @F.pandas_udf("string")
+    def detect(texts: pd.Series) -> pd.Series:
+        return pd.Series([judge(t) for t in texts], dtype=object)
+
+    return detect(text)

@@ -1,30 +1,31 @@
 """A three-class sentiment classifier trained with Spark ML.
 
-The pipeline tokenizes like the rest of the library (letters, digits and
-underscore, lower-cased), counts terms and fits multinomial naive Bayes, which
-on held-out ratings beat logistic regression on the same counts (about 75%
-against 57% with L2 and 74% with L1 regularization).  Every stage is row-local at scoring time, so
-a fitted model scores streams as well as batches.  ``score`` is
-P(positive) - P(negative), in [-1, 1].
+The pipeline takes lower-cased words (letters, digits, underscore and combining
+marks), and single characters of Chinese, which has no spaces, hashes and counts
+them and fits multinomial naive Bayes.  One model serves texts in any mix of
+languages.  Every stage is row-local at scoring time, so a fitted model scores
+streams as well as batches.  ``score`` is P(positive) - P(negative), in [-1, 1].
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN_PATTERN = r"[\p{L}\p{N}_]+"
+TERM_PATTERN = r"\p{IsHan}|[\p{L}\p{M}\p{N}_&&[^\p{IsHan}]]+"
+#: Cells that terms are hashed to.
+CELLS = 1 << 18
 
 
-def sentiment_pipeline(text: str = "text", vocabulary: int = 1 << 16) -> Pipeline:
+def sentiment_pipeline(text: str = "text", cells: int = CELLS) -> Pipeline:
     return Pipeline(stages=[
-        RegexTokenizer(inputCol=text, outputCol="_tokens", pattern=TOKEN_PATTERN, gaps=False,
+        RegexTokenizer(inputCol=text, outputCol="_tokens", pattern=TERM_PATTERN, gaps=False,
                        toLowercase=True),
-        CountVectorizer(inputCol="_tokens", outputCol="_counts", vocabSize=vocabulary, minDF=2.0),
+        HashingTF(inputCol="_tokens", outputCol="_counts", numFeatures=cells),
         NaiveBayes(featuresCol="_counts", labelCol="_label", modelType="multinomial",
                    smoothing=1.0),
     ])

@@ -14,11 +14,12 @@ from postwash.functions.language import detect_language, is_english
 from postwash.operators.clean import clean_fields, filter_language
 from postwash.operators.language_profiles import detect_with_profiles, fit_language_profiles
 from postwash.operators.sentiment_model import fit_sentiment_model, score_with_model
+from postwash.plans.pipelines import route_posts_by_language
 from postwash.plans.transforms import log
 from postwash.schemas import POST_TOPIC
 from postwash.session import run_folder
 from postwash.sources.tables import read_table
-from postwash.sources.transport import read_topic
+from postwash.sources.transport import Transport, read_topic
 from postwash.streaming.dedup import dedup_stream
 from postwash.streaming.runner import run_stream
 
@@ -35,10 +36,20 @@ def _split(df: DataFrame, key: str, text: str = "text") -> tuple[DataFrame, Data
 
 
 def _split_by_text(df: DataFrame, text: str = "text") -> tuple[DataFrame, DataFrame]:
-    """(train, held_out) with one text in five held out, chosen by a hash of
-    the text, so every copy of a text falls on the same side."""
-    bucket = F.pmod(F.xxhash64(F.col(text)), F.lit(HOLD_OUT_MODULUS))
-    return df.where(bucket != 0), df.where(bucket == 0)
+    """(train, held_out) with one text in five held out, chosen by the first 15
+    hex digits of its SHA-256, so every copy of a text falls on the same side."""
+    number = F.conv(F.substring(F.sha2(text, 256), 1, 15), 16, 10).cast("long")
+    held = F.coalesce(number % HOLD_OUT_MODULUS == 0, F.lit(False))
+    return df.where(~held), df.where(held)
+
+
+def record_accuracy(judged: DataFrame, label: str, predicted: str, path: str, *by: str) -> DataFrame:
+    """Store how many of the labelled rows were judged right, per value of ``by``."""
+    right = F.count_if(F.col(label).eqNullSafe(F.col(predicted)))
+    (judged.where(F.col(label).isNotNull()).groupBy(*by)
+     .agg(F.count(F.lit(1)).alias("rows"), right.alias("right"))
+     .withColumn("accuracy", F.try_divide("right", "rows")).write.parquet(path))
+    return judged.sparkSession.read.parquet(path)
 
 
 def detect_language_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -65,32 +76,66 @@ def fit_language_profiles_job(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored_profiles(samples: DataFrame, run: str) -> DataFrame:
+    """Profiles of the labelled samples, written below ``run`` and read back."""
+    fit_language_profiles(samples).write.parquet(f"{run}/profiles")
+    return samples.sparkSession.read.parquet(f"{run}/profiles")
+
+
 def detect_language_profiles_job(spark: SparkSession, tables: str) -> DataFrame:
     """Profiles fitted on training samples only, applied to the held-out samples.
 
-    One text in five is held out by a hash of the text (sample ids need not be
-    spread over residues, so an id modulus can select nothing).
+    The run's folder also gets the profiles and their accuracy on held-out samples.
     """
-    samples = read_table(spark, tables, "lang_samples")
-    train, held = _split_by_text(samples)
-    path = f"{run_folder(spark, 'language_profiles')}/profiles"
-    fit_language_profiles(train.where(F.col("lang").isNotNull())).write.parquet(path)
-    detected = detect_with_profiles(held.select("sample_id", "text"), "sample_id", "text",
-                                    spark.read.parquet(path))
+    run = run_folder(spark, "language_profiles")
+    train, held = _split_by_text(read_table(spark, tables, "lang_samples"))
+    detected = held.withColumn("detected", detect_with_profiles("text", stored_profiles(train, run)))
+    record_accuracy(detected.withColumn("lang", F.lower("lang")), "lang", "detected", f"{run}/accuracy")
     return detected.select("sample_id", "detected")
 
 
-def fit_sentiment_model_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Fit on training ratings, save the model, score the held-out ratings."""
-    train, held = _split(read_table(spark, tables, "post_ratings"), "rating_id")
-    model = fit_sentiment_model(train)
-    path = f"{run_folder(spark, 'sentiment_model')}/model"
-    model.write().save(path)
-    scored = score_with_model(held.select("rating_id", "text"), PipelineModel.load(path),
-                              score="score")
+def detect_unseen_languages_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of rated texts, null where no profile was learned for it."""
+    profiles = stored_profiles(read_table(spark, tables, "lang_samples"), run_folder(spark, "language_profiles"))
+    return read_table(spark, tables, "rated_texts").select(
+        "rating_id", detect_with_profiles("text", profiles, known_only=True).alias("detected"))
+
+
+def route_posts_by_language_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every post message published unchanged to a topic for its language.
+
+    The second run, on the same checkpoint, stands for a restart: it publishes
+    nothing again.
+    """
+    run = run_folder(spark, "route_posts")
+    profiles = stored_profiles(read_table(spark, tables, "lang_samples"), run)
+    output = Transport.files(f"{run}/topics")
+    for _ in range(2):
+        route_posts_by_language(spark, log(tables), POST_TOPIC, profiles, f"{run}/checkpoint", output)
+    return spark.read.parquet(output.location).select(
+        "partition_id", "log_offset", F.substring_index("topic", "-", -1).alias("lang"))
+
+
+def _fit_and_score(ratings: DataFrame, run: str, *by: str) -> DataFrame:
+    """Fit on training ratings, save the model, score and evaluate the held-out ratings."""
+    train, held = _split(ratings, "rating_id")
+    fit_sentiment_model(train).write().save(f"{run}/model")
+    scored = score_with_model(held, PipelineModel.load(f"{run}/model"), score="score")
+    record_accuracy(scored, "rating", "predicted", f"{run}/accuracy", *by)
     return scored.select("rating_id", "predicted", "score")
 
 
+def fit_sentiment_model_job(spark: SparkSession, tables: str) -> DataFrame:
+    """A sentiment model of English ratings, applied to the held-out ratings."""
+    return _fit_and_score(read_table(spark, tables, "post_ratings"), run_folder(spark, "sentiment_model"))
+
+
+def fit_multilingual_sentiment_model_job(spark: SparkSession, tables: str) -> DataFrame:
+    """One sentiment model for all languages, evaluated per language on held-out ratings."""
+    return _fit_and_score(read_table(spark, tables, "rated_texts"),
+                          run_folder(spark, "multilingual_sentiment_model"), "lang")
+
+
 def score_sentiment_model_job(spark: SparkSession, tables: str) -> DataFrame:
     """Cleaned English posts scored on a stream by a saved sentiment model."""
     run = run_folder(spark, "score_stream")

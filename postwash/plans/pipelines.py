@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +18,7 @@ from postwash.functions.language import DEFAULT_LANGUAGES
 from postwash.functions.text import clean_text
 from postwash.operators.clean import clean_fields, filter_language
 from postwash.operators.feeds import skip_existing
+from postwash.operators.language_profiles import detect_with_profiles
 from postwash.operators.normalize import normalize_posts, normalize_tweets
 from postwash.operators.rules import match_rules
 from postwash.schemas import CLEAN_POST, POST_TOPIC, RAW_POST, TWEET_TOPIC
@@ -29,23 +30,26 @@ from postwash.streaming.runner import observe_deliveries, run_stream
 CLEAN_FIELDS = CLEAN_POST.fieldNames()
 
 
+def post_time() -> Column:
+    """When the post of a message was made, else when the message arrived."""
+    made = F.from_json(decode_value("value"), "timestamp DOUBLE").getField("timestamp")
+    return F.coalesce(F.timestamp_micros(F.round(made * F.lit(1_000_000)).try_cast("long")), "log_time")
+
+
 def cleaned_posts(messages: DataFrame, languages: tuple[str, ...] = DEFAULT_LANGUAGES,
-                  horizon: str | None = None) -> DataFrame:
+                  horizon: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """The cleaner on a stream of post messages.
 
     Parse, fill, flatten and keep English; then each (title, text) once across
     all micro-batches, or only within ``horizon`` of the post time when given
-    (bounded state; later rows are dropped).
+    (bounded state; later rows are dropped).  ``keep`` names message columns to
+    carry along.
     """
     if horizon is None:
-        return dedup_stream(filter_language(clean_fields(messages), languages=languages))
-    with_time = clean_fields(messages, keep=["value"]).withColumn(
-        "post_time", F.timestamp_micros(F.round(
-            F.from_json(decode_value("value"), "timestamp DOUBLE").getField("timestamp")
-            * F.lit(1_000_000)).cast("long")))
-    english = filter_language(with_time.drop("value"), languages=languages) \
-        .where(F.col("post_time").isNotNull())
-    return dedup_stream_within(english, ["title", "text"], "post_time", horizon)
+        return dedup_stream(filter_language(clean_fields(messages, keep), languages=languages))
+    timed = clean_fields(messages.withColumn("post_time", post_time()), [*keep, "post_time"])
+    return dedup_stream_within(filter_language(timed, languages=languages), ["title", "text"],
+                               "post_time", horizon)
 
 
 def clean_posts_stream(spark: SparkSession, transport: Transport, input_topic: str,
@@ -65,6 +69,22 @@ def clean_posts_stream(spark: SparkSession, transport: Transport, input_topic: s
     return run_stream(writer, trigger=trigger)
 
 
+def route_posts_by_language(spark: SparkSession, transport: Transport, input_topic: str,
+                            profiles: DataFrame, checkpoint: str, output: Transport,
+                            prefix: str = "posts-", trigger: str = "available_now") -> StreamingQuery:
+    """Topic to topics: every message, value unchanged, to the topic of its language.
+
+    The language is that of the post's text by learned profiles; posts without
+    text or in a language without a profile go to the topic ending in 'und'.
+    """
+    messages = read_topic(spark, transport, input_topic, stream=True)
+    lang = detect_with_profiles(extract_field(decode_value("value"), "text"), profiles, known_only=True)
+    routed = messages.select("value", F.concat(F.lit(prefix), F.coalesce(lang, F.lit("und"))).alias("topic"),
+                             "partition_id", "log_offset")
+    return run_stream(topic_writer(routed, output, checkpoint, keep=("partition_id", "log_offset")),
+                      trigger=trigger)
+
+
 def ingest_posts(spark: SparkSession, feed_path: str, transport: Transport, checkpoint: str,
                  since: dt.datetime | float | None = None, trigger: str = "available_now",
                  observe_as: str | None = None) -> StreamingQuery:

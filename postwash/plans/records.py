@@ -14,6 +14,7 @@ from postwash.functions.times import epoch_to_timestamp, parse_timestamp
 from postwash.operators.analytics import latest_deliveries
 from postwash.plans.reports import lexicon
 from postwash.plans.transforms import posts, tweets
+from postwash.streaming.sinks import BATCH_COLUMN
 
 
 def scored_candidates(spark: SparkSession, tables: str, now: dt.datetime) -> DataFrame:
@@ -37,44 +38,26 @@ def scored_candidates(spark: SparkSession, tables: str, now: dt.datetime) -> Dat
 
 
 class SnapshotTable:
-    """Latest state per post id, merged batch by batch (copy-on-write).
+    """Latest state per post id, merged when it is read.
 
-    Version ``v=<batch>`` is the merge of version ``v=<batch-1>`` (or the
-    newest earlier one) with that batch, so replaying a batch rewrites the
-    same version with the same rows.  A later delivery replaces a stored row;
-    an earlier or equal one leaves it.
+    Each batch of deliveries adds one folder with a row per id it touched, so
+    a batch writes no more than it brought; replaying it rewrites the same
+    folder.  Reading takes each id's latest row over all folders: a later
+    delivery replaces a stored row, an earlier or equal one leaves it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return []
-        out = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        versions = [v for v in self._versions() if before is None or v < before]
-        if not versions:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={versions[-1]}")
-
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        incoming = latest_deliveries(batch, with_count=True)
-        current = self.read(before=batch_id)
-        if current is not None:
-            incoming = latest_deliveries(
-                current.unionByName(incoming).drop("deliveries"), with_count=False) \
-                .join(current.unionByName(incoming).groupBy("id")
-                      .agg(F.sum("deliveries").alias("deliveries")), "id")
-        incoming.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
+        latest_deliveries(batch, with_count=True).write.mode("overwrite") \
+            .parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
+
+    def read(self) -> DataFrame:
+        changes = self.spark.read.parquet(self.path).drop(BATCH_COLUMN)
+        order = ["fetched_at", "score", "num_comments"]
+        rest = [c for c in changes.columns if c not in (*order, "id", "deliveries")]
+        merged = changes.groupBy("id").agg(F.max(F.struct(*order, *rest)).alias("_row"),
+                                           F.sum("deliveries").alias("deliveries"))
+        return merged.select("id", "_row.*", "deliveries").select(*changes.columns)

@@ -56,6 +56,19 @@ def hourly_sentiment_job(spark: SparkSession, tables: str) -> DataFrame:
                                       lexicon(spark, tables))
 
 
+def keyword_sentiment_job(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.keyword_sentiment(posts(spark, tables), tweets(spark, tables),
+                                       read_table(spark, tables, "keyword_rules"), lexicon(spark, tables))
+
+
+def trending_terms_job(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
+    return analytics.trending_terms(tweets(spark, tables), n)
+
+
+def related_communities_job(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:
+    return analytics.related_communities(posts(spark, tables), n)
+
+
 def distinct_authors_approx_job(spark: SparkSession, tables: str) -> DataFrame:
     return analytics.distinct_authors_approx(posts(spark, tables))
 
@@ -121,7 +134,8 @@ _LATEST_POSTS = """
 latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, score DESC NULLS LAST,
-                                 num_comments DESC NULLS LAST) AS _n
+                                 num_comments DESC NULLS LAST, title DESC NULLS LAST,
+                                 selftext DESC NULLS LAST, created_utc DESC NULLS LAST) AS _n
     FROM post_feed) WHERE _n = 1)
 """
 
@@ -166,3 +180,72 @@ s AS (SELECT r, CAST(sum(weight) AS DOUBLE) / (count(*) * 1000.0) AS score
       FROM t JOIN sentiment_lexicon USING (token) GROUP BY r)
 SELECT id, coalesce(score, 0.0) AS sentiment_score FROM p LEFT JOIN s USING (r)
 """
+
+_LEXICON_SCORES = r"""
+scored AS (
+  SELECT source, id, toks, time,
+         coalesce(list_sum(list_transform(toks, lambda t: weights[t])) / 1000.0
+                  / nullif(len(list_filter(toks, lambda t: weights[t] IS NOT NULL)), 0), 0) AS score
+  FROM (SELECT source, id, time, regexp_extract_all(lower(coalesce(text, '')), '[\p{L}\p{N}_]+') AS toks
+        FROM records WHERE time IS NOT NULL),
+       (SELECT map(list(token), list(weight)) AS weights FROM sentiment_lexicon))
+"""
+
+_TIMED_RECORDS = f"""
+{_LATEST_POSTS},
+records AS (
+  SELECT 'reddit' AS source, id, selftext AS text, make_timestamp(CAST(created_utc * 1000000 AS BIGINT)) AS time
+  FROM latest
+  UNION ALL
+  SELECT DISTINCT 'twitter', id, text, try_strptime(created_at, '%Y-%m-%dT%H:%M:%S.%gZ') FROM tweet_feed),
+{_LEXICON_SCORES}
+"""
+
+KEYWORD_SENTIMENT_SQL = f"""
+WITH {_TIMED_RECORDS},
+rules AS (
+  SELECT DISTINCT keyword, regexp_extract_all(lower(keyword), '[\\p{{L}}\\p{{N}}_]+') AS terms FROM keyword_rules)
+SELECT keyword, source, CAST(time AS DATE) AS day, count(*) AS mentions, avg(score) AS mean_score,
+       count(*) FILTER (WHERE score > 0) AS positive, count(*) FILTER (WHERE score < 0) AS negative
+FROM rules JOIN scored ON len(terms) > 0 AND list_has_all(toks, terms) GROUP BY ALL
+"""
+
+HOURLY_SENTIMENT_SQL = f"""
+WITH {_TIMED_RECORDS}
+SELECT source, date_trunc('hour', time) AS hour_start, count(*) AS records, avg(score) AS mean_score
+FROM scored GROUP BY ALL
+"""
+
+TRENDING_TERMS_SQL = r"""
+WITH tweets AS (
+  SELECT DISTINCT id, text, CAST(try_strptime(created_at, '%Y-%m-%dT%H:%M:%S.%gZ') AS DATE) AS day
+  FROM tweet_feed),
+counts AS (
+  SELECT day, token, count(DISTINCT id) AS tweets
+  FROM (SELECT day, id, unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}_]+')) AS token
+        FROM tweets WHERE day IS NOT NULL) GROUP BY ALL),
+scored AS (
+  SELECT c.day, c.token, c.tweets, coalesce(sum(p.tweets), 0) / 7.0 AS usual
+  FROM counts c LEFT JOIN counts p ON p.token = c.token AND p.day BETWEEN c.day - 7 AND c.day - 1
+  WHERE c.day >= (SELECT min(day) + 7 FROM tweets) GROUP BY ALL),
+ranked AS (
+  SELECT *, round((tweets - usual) / sqrt(usual + 1), 6) AS score FROM scored)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY score DESC, token) AS INTEGER) AS rank,
+       token, tweets, usual, score
+FROM ranked QUALIFY rank <= 10
+"""
+
+RELATED_COMMUNITIES_SQL = """
+WITH members AS (
+  SELECT DISTINCT subreddit, author FROM post_feed WHERE author <> '[deleted]' AND subreddit IS NOT NULL),
+sizes AS (SELECT subreddit, count(*) AS n FROM members GROUP BY ALL),
+shared AS (
+  SELECT a.subreddit, b.subreddit AS related, count(*) AS shared
+  FROM members a JOIN members b ON a.author = b.author AND a.subreddit <> b.subreddit GROUP BY ALL),
+ranked AS (
+  SELECT s.*, shared / (x.n + y.n - shared) AS similarity
+  FROM shared s JOIN sizes x ON x.subreddit = s.subreddit JOIN sizes y ON y.subreddit = s.related)
+SELECT subreddit, CAST(row_number() OVER (PARTITION BY subreddit ORDER BY similarity DESC, related) AS INTEGER)
+       AS rank, related, shared, similarity
+FROM ranked QUALIFY rank <= 5
+"""

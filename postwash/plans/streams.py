@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwash.functions.codec import decode_value, parse_json
+from postwash.functions.codec import decode_value, encode_json, parse_json
 from postwash.functions.times import parse_timestamp
 from postwash.operators.clean import clean_fields, select_post_fields
+from postwash.operators.normalize import normalize_posts, normalize_tweets
 from postwash.operators.quarantine import tag_problems
 from postwash.operators.rules import rule_hits
 from postwash.operators.records import RecordTable, to_sentiment_records
@@ -25,7 +26,7 @@ from postwash.schemas import CLEAN_POST, POST_TOPIC, RAW_POST, RAW_TWEET, TWEET_
 from postwash.session import run_folder
 from postwash.sources.feeds import read_post_feed, read_tweet_feed
 from postwash.sources.tables import read_table, table_path
-from postwash.sources.transport import Transport, read_topic, read_topics
+from postwash.sources.transport import Transport, read_topic, read_topics, to_messages, topic_writer
 from postwash.streaming.dedup import dedup_stream, dedup_stream_within
 from postwash.streaming.runner import DeliveryCounter, run_stream
 from postwash.streaming.sinks import ChangelogSink, foreach_batch
@@ -74,21 +75,40 @@ def dedup_stream_job(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out")
 
 
+def _timed_posts(spark: SparkSession, tables: str) -> DataFrame:
+    """The fields of streamed post messages with the time of each post."""
+    messages = read_topic(spark, log(tables), POST_TOPIC, stream=True)
+    return select_post_fields(messages.withColumn("post_time", pipelines.post_time()),
+                              keep=["partition_id", "log_offset", "post_time"])
+
+
 def dedup_stream_within_job(spark: SparkSession, tables: str, horizon: str = "10 minutes") -> DataFrame:
     """Deduplicate (title, text) within a horizon of the post time, bounded state."""
     run = run_folder(spark, "dedup_stream_within")
-    msgs = read_topic(spark, log(tables), POST_TOPIC, stream=True)
-    fields = select_post_fields(msgs, keep=["partition_id", "log_offset", "value"], schema=CLEAN_POST)
-    post_time = F.from_json(decode_value("value"), "timestamp DOUBLE").getField("timestamp")
-    timed = fields.withColumn("post_time", F.timestamp_micros(
-        F.round(post_time * F.lit(1_000_000)).cast("long"))).drop("value") \
-        .where(F.col("post_time").isNotNull())
-    out = dedup_stream_within(timed, ["title", "text"], "post_time", horizon) \
+    out = dedup_stream_within(_timed_posts(spark, tables), ["title", "text"], "post_time", horizon) \
         .select("title", "text", "partition_id", "log_offset", "post_time")
     _file_sink(out, f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out")
 
 
+def dedup_stream_within_state_job(spark: SparkSession, tables: str, horizon: str = "1 day") -> DataFrame:
+    """Keys and bytes that deduplication holds with and without a horizon.
+
+    Measured at the end of a run over the whole topic, after expired keys have
+    gone: what a horizon saves, to choose one.
+    """
+    run = run_folder(spark, "dedup_state")
+    timed, keys = _timed_posts(spark, tables), ["title", "text"]
+    forms = {"unbounded": dedup_stream(timed, keys),
+             "bounded": dedup_stream_within(timed, keys, "post_time", horizon)}
+    rows = []
+    for form, stream in forms.items():
+        query = _file_sink(stream.select(*keys), f"{run}/{form}", f"{run}/{form}-checkpoint")
+        state = query.lastProgress["stateOperators"][0]
+        rows.append((form, state["numRowsTotal"], state["memoryUsedBytes"]))
+    return spark.createDataFrame(rows, "form string, state_rows bigint, state_bytes bigint")
+
+
 def dedup_tweet_deliveries_job(spark: SparkSession, tables: str) -> DataFrame:
     """Each tweet id once over the tweet feed stream and restarts."""
     run = run_folder(spark, "dedup_tweets")
@@ -113,6 +133,23 @@ def clean_posts_stream_job(spark: SparkSession, tables: str) -> DataFrame:
     return _cleaned_messages(spark, output.location)
 
 
+def clean_posts_stream_latency_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Delay from arrival to publication of cleaned posts, per micro-batch.
+
+    All messages of a micro-batch are published under one time, which names it.
+    """
+    run = run_folder(spark, "clean_posts_latency")
+    output = Transport.files(f"{run}/topics")
+    cleaned = pipelines.cleaned_posts(read_topic(spark, log(tables), POST_TOPIC, stream=True), keep=("log_time",))
+    values = cleaned.select(encode_json(*CLEAN_POST.fieldNames()).alias("value"), F.lit(CLEANED_TOPIC).alias("topic"),
+                            F.col("log_time").alias("arrived"))
+    run_stream(topic_writer(values, output, f"{run}/checkpoint", keep=("arrived",)))
+    delay = (F.unix_micros("log_time") - F.unix_micros("arrived")) / F.lit(1_000_000.0)
+    return (spark.read.parquet(output.location).groupBy(F.col("log_time").alias("published"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.avg(delay).alias("mean_seconds"),
+                 F.percentile_approx(delay, 0.99).alias("p99_seconds"), F.max(delay).alias("max_seconds")))
+
+
 def clean_posts_bounded_stream_job(spark: SparkSession, tables: str,
                                    horizon: str = "10 minutes") -> DataFrame:
     """The streaming cleaner with deduplication state bounded by a post-time horizon."""
@@ -125,8 +162,6 @@ def clean_posts_bounded_stream_job(spark: SparkSession, tables: str,
 
 def write_topic_job(spark: SparkSession, tables: str) -> DataFrame:
     """Earlier cleaner's rows appended to a topic as JSON; a restart adds nothing."""
-    from postwash.functions.codec import encode_json
-    from postwash.sources.transport import to_messages, topic_writer
 
     run = run_folder(spark, "write_topic")
     output = Transport.files(f"{run}/topics")
@@ -145,7 +180,8 @@ def ingest_posts_job(spark: SparkSession, tables: str, since: float | None = Non
     """Landed posts published as raw post messages on the post topic."""
     run = run_folder(spark, "ingest_posts")
     out = Transport.files(f"{run}/topics")
-    pipelines.ingest_posts(spark, table_path(tables, "post_feed"), out, f"{run}/checkpoint", since)
+    pipelines.ingest_posts(spark, table_path(tables, "post_feed"), out, f"{run}/checkpoint", since,
+                           observe_as="posts")
     return read_messages_back(spark, out.location, RAW_POST)
 
 
@@ -154,7 +190,8 @@ def ingest_tweets_job(spark: SparkSession, tables: str) -> DataFrame:
     run = run_folder(spark, "ingest_tweets")
     out = Transport.files(f"{run}/topics")
     pipelines.ingest_tweets(spark, table_path(tables, "tweet_feed"), out,
-                            read_table(spark, tables, "keyword_rules"), f"{run}/checkpoint")
+                            read_table(spark, tables, "keyword_rules"), f"{run}/checkpoint",
+                            observe_as="tweets")
     return read_messages_back(spark, out.location, RAW_TWEET).drop("topic")
 
 
@@ -186,9 +223,6 @@ def delivery_report_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def publish_raw_job(spark: SparkSession, tables: str) -> DataFrame:
     """Posts and tweets written as JSON messages into per-topic folders, read back."""
-    from postwash.functions.codec import encode_json
-    from postwash.operators.normalize import normalize_posts, normalize_tweets
-    from postwash.sources.transport import to_messages, topic_writer
 
     run = run_folder(spark, "publish_raw")
     out = Transport.files(f"{run}/topics")

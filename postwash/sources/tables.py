@@ -38,19 +38,3 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.getFileStatus(hpath).isDirectory()
-
-
-def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of a table as they land, with a declared schema.
-
-    A table stored as one file is streamed from its folder through a file-name
-    filter, since a streaming file source needs a folder.
-    """
-    path = table_path(folder, name)
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_directory(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

@@ -96,17 +96,19 @@ def to_messages(df: DataFrame, value: str = "value", topic: str | None = None) -
     return df.select(F.col(value).cast("binary").alias("value"), topic_col.alias("topic"))
 
 
-def topic_writer(messages: DataFrame, transport: Transport, checkpoint: str) -> DataStreamWriter:
+def topic_writer(messages: DataFrame, transport: Transport, checkpoint: str,
+                 keep: tuple[str, ...] = ()) -> DataStreamWriter:
     """An append-mode stream writer of messages (``value``, ``topic``).
 
     Kafka routes each row by its ``topic`` column (at-least-once).  Files are
     written as Parquet partitioned by topic, with the write time as
     ``log_time``; the file sink is exactly-once and owns the metadata of its
     folder, so each writing query needs its own ``location``: a folder that
-    another query has written to is refused.
+    another query has written to is refused.  ``keep`` names further columns
+    that files store with each message; Kafka has no place for them.
     """
     if transport.kind == "kafka":
-        return (messages.writeStream.format("kafka")
+        return (messages.drop(*keep).writeStream.format("kafka")
                 .option("kafka.bootstrap.servers", transport.location)
                 .options(**transport.options)
                 .option("checkpointLocation", checkpoint)
@@ -115,20 +117,10 @@ def topic_writer(messages: DataFrame, transport: Transport, checkpoint: str) ->
     if (path_exists(spark, f"{transport.location}/_spark_metadata")
             and not path_exists(spark, f"{checkpoint}/metadata")):
         raise ValueError(f"{transport.location} belongs to a query with another checkpoint")
-    out = messages.select("value", "topic", F.current_timestamp().alias("log_time"))
+    out = messages.select("value", "topic", *keep, F.current_timestamp().alias("log_time"))
     return (out.writeStream.format("parquet")
             .option("path", transport.location)
             .option("checkpointLocation", checkpoint)
             .options(**transport.options)
             .partitionBy("topic")
             .outputMode("append"))
-
-
-def write_messages(messages: DataFrame, transport: Transport) -> None:
-    """Batch append of messages (``value``, ``topic``) to a transport."""
-    if transport.kind == "kafka":
-        (messages.write.format("kafka").option("kafka.bootstrap.servers", transport.location)
-         .options(**transport.options).save())
-        return
-    (messages.select("value", "topic", F.current_timestamp().alias("log_time"))
-     .write.mode("append").partitionBy("topic").parquet(transport.location))

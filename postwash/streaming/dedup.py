@@ -8,8 +8,9 @@ with an event-time horizon.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +23,22 @@ def key_digest(keys: Iterable[str]) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*keys)), 256))
 
 
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        repeated = batch.column(KEY_COLUMN).to_pandas().duplicated()
+        yield batch.filter(pa.array(~repeated.to_numpy()))
+
+
 def dedup_stream(df: DataFrame, keys: Iterable[str] = ("title", "text")) -> DataFrame:
     """Emit the first row of each key; a key seen in any earlier micro-batch,
     or before a restart on the same checkpoint, is never emitted again.
 
-    On a batch frame this is plain ``dropDuplicates`` with an unspecified survivor.
+    Copies that arrive close together are dropped before the shuffle, so that a
+    text posted over and over doesn't go whole to the task that holds its state.
+    On a batch frame the survivor is unspecified.
     """
-    keys = list(keys)
-    return df.withColumn(KEY_COLUMN, key_digest(keys)).dropDuplicates([KEY_COLUMN]).drop(KEY_COLUMN)
+    keyed = df.withColumn(KEY_COLUMN, key_digest(keys))
+    return keyed.mapInArrow(_first_copies, keyed.schema).dropDuplicates([KEY_COLUMN]).drop(KEY_COLUMN)
 
 
 def dedup_stream_within(df: DataFrame, keys: Iterable[str], time: str,
@@ -40,7 +49,6 @@ def dedup_stream_within(df: DataFrame, keys: Iterable[str], time: str,
     watermark; rows older than the watermark are dropped as late, and a key
     may be emitted again once its state has expired.
     """
-    keys = list(keys)
     return (df.withColumn(KEY_COLUMN, key_digest(keys))
             .withWatermark(time, horizon)
             .dropDuplicatesWithinWatermark([KEY_COLUMN])

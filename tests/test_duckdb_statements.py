@@ -29,6 +29,10 @@ CASES = [
     (reports.newest_posts_job, reports.NEWEST_COMMUNITY_POSTS_SQL),
     (reports.cross_posts_job, reports.CROSS_POSTED_TEXTS_SQL),
     (reports.rule_hit_counts_job, reports.RULE_HITS_PER_KEYWORD_SQL),
+    (reports.keyword_sentiment_job, reports.KEYWORD_SENTIMENT_SQL),
+    (reports.hourly_sentiment_job, reports.HOURLY_SENTIMENT_SQL),
+    (reports.trending_terms_job, reports.TRENDING_TERMS_SQL),
+    (reports.related_communities_job, reports.RELATED_COMMUNITIES_SQL),
     (reports.score_sentiment_job, reports.POST_LEXICON_SCORES_SQL),
     (streams.message_volume_stream_job, streams.HOURLY_MESSAGE_VOLUME_SQL),
     (streams.dedup_tweet_deliveries_job, streams.DISTINCT_TWEETS_SQL),

@@ -162,3 +162,22 @@ def test_sentiment_model_held_out_accuracy(spark, data_root):
                                      F.min("score"), F.max("score")).first()
     assert n >= 200 and right / n >= 0.70
     assert -1.0 <= lo <= hi <= 1.0
+
+
+def test_unseen_languages_have_no_code(spark, data_root):
+    tables = str(data_root / "sf0.1")
+    texts = read_table(spark, tables, "rated_texts").join(models.detect_unseen_languages_job(spark, tables), "rating_id")
+    profiled = F.col("lang").isin("de", "en", "es", "fr", "pt")
+    want = F.when(profiled, F.col("lang"))
+    shares = texts.groupBy(profiled.alias("profiled")).agg(F.avg(want.eqNullSafe(F.col("detected")).cast("int"))).collect()
+    assert len(shares) == 2 and all(share >= 0.9 for _, share in shares)
+
+
+def test_multilingual_sentiment_held_out_accuracy(spark, data_root):
+    tables = str(data_root / "sf0.1")
+    ratings = read_table(spark, tables, "rated_texts")
+    scored = models.fit_multilingual_sentiment_model_job(spark, tables)
+    assert scored.count() == ratings.where("rating_id % 5 = 0").count()
+    right = (F.col("rating") == F.col("predicted")).cast("int")
+    shares = scored.join(ratings, "rating_id").groupBy("lang").agg(F.avg(right)).collect()
+    assert len(shares) == 9 and all(share >= 0.6 for _, share in shares)

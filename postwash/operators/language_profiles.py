@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postwash.functions.language import language_voter
+
 #: Characters of a sample that are profiled.
 PROFILE_PREFIX = 1000
 #: Share of a language's grams below which a gram counts as unseen.
@@ -60,6 +62,7 @@ def fit_language_profiles(samples: DataFrame, text: str = "text", label: str = "
 
 def profile_judge(profiles: DataFrame, known_only: bool = False) -> Callable[[str | None], str | None]:
     """A function text -> code that holds the common grams of ``profiles``."""
+    vote = language_voter(fallback=None) if known_only else None
     share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
     common = profiles.select("lang", "gram", share.alias("share")).where(F.col("share") >= RARE).toPandas()
     codes = sorted(common["lang"].unique())
@@ -73,7 +76,7 @@ def profile_judge(profiles: DataFrame, known_only: bool = False) -> Callable[[st
         t = unicodedata.normalize("NFC", text).lower()
         found = logs[[grams.get(t[i:i + 3], -1) for i in range(max(len(t) - 2, 1))]]
         best = int(found.sum(axis=0).argmax())
-        if known_only and (found[:, best] >= math.log(USUAL)).mean() < FAMILIAR:
+        if vote and (found[:, best] >= math.log(USUAL)).mean() < FAMILIAR and vote(text) != codes[best]:
             return None
         return codes[best]
 
@@ -84,8 +87,8 @@ def detect_with_profiles(text: Column | str, profiles: DataFrame, known_only: bo
     """The profiled language that a text resembles most, by the whole text.
 
     Ties go to the lowest code; null and text without a letter give null.  With
-    ``known_only``, so does text whose grams are mostly unusual in every
-    profiled language, as it is written in another one.
+    ``known_only``, so does text in a language without a profile: its grams are
+    mostly unusual in the language it resembles, whose stop words it doesn't use.
     """
     judge = profile_judge(profiles, known_only)
 

@@ -1,10 +1,12 @@
 """Main text of web pages, from containers that the pages of a host agree on.
 
-Every page names the container that holds most of its own text, as a path of
-tags and classes without numbers.  The pages of a host vote, and each page's
-text is then taken from the containers on the winning path, so a page with
-little text or a long comment section follows its neighbours.  A page that has
-no such container keeps its own choice.
+Every page finds where most of its own text is and names the ``article`` or
+``main`` around it, as a path of tags and classes without numbers.  The pages of
+a host vote, and each page's text is then taken from the containers on the
+winning path, so a page with little text or many teasers follows its neighbours.
+A page that has no such container keeps its own choice; without any ``article``
+or ``main`` that is the whole page.  Within the chosen container only what is
+marked as something else, such as navigation or comments, is left out.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ _ASIDE_NAME = re.compile(
     r"consent|notice|notices|alert|menu|nav|navbar|navigation|breadcrumbs?|sidebar|widget|footer|header|"
     r"masthead|comments?|commentlist|respond|replies|disqus|share|sharing|social|related|newsletter|subscribe|"
     r"signup|login|popup|modal|overlay|pagination|pager)(?:$|[-_])", re.IGNORECASE)
+#: Classes of an ``article`` that is a reader's comment.
+_COMMENT = frozenset("comment comment-body reply".split())
 _ASIDE_ROLE = frozenset("navigation banner contentinfo complementary dialog search alert menu".split())
 
 Block = tuple[tuple[str, ...], str]
@@ -47,11 +51,12 @@ def _opened(tag: str, attributes: str, inside_article: bool) -> tuple[str, bool]
     """An element's step in a path, and whether it is not part of an article."""
     values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)} if attributes else {}
     names = values.get("class", "").split()
-    step = ".".join([tag, *sorted({re.sub(r"\d+", "", name) for name in names})])
+    whole = tag in ("html", "body", "main", "article")  # their classes differ between the pages of a host
+    step = tag if whole else ".".join([tag, *sorted({re.sub(r"\d+", "", name) for name in names})])
     if tag in ASIDE or tag == "header" and not inside_article or "hidden" in values:
         return step, True
-    if tag in ("html", "body", "main", "article"):
-        return step, False
+    if whole:
+        return step, tag == "article" and not _COMMENT.isdisjoint(names)
     return step, values.get("role") in _ASIDE_ROLE or any(
         _ASIDE_NAME.search(name) and not re.match("(?:has|with|no|is)[-_]", name)
         for name in [*names, values.get("id", "")])
@@ -103,6 +108,12 @@ def best_container(found: list[Block]) -> tuple[str, ...]:
     return max(scores, key=lambda path: (scores[path], path), default=())
 
 
+def article(found: list[Block]) -> tuple[str, ...]:
+    """The outermost article or main around the best container; empty, for the whole page, without one."""
+    best = best_container(found)
+    return next((best[:depth] for depth, step in enumerate(best, 1) if step in ("article", "main")), ())
+
+
 def host(url: Column) -> Column:
     """The host of a URL in lower case; empty if there is none."""
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)),
@@ -111,14 +122,14 @@ def host(url: Column) -> Column:
 
 def _votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths = [">".join(best_container(blocks(html.as_py()))) for html in batch.column(1)]
+        paths = [">".join(article(blocks(html.as_py()))) for html in batch.column(1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(paths, pa.string())], ["host", "path"])
 
 
 def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def text(html: str | None, voted: str | None) -> str:
         found = blocks(html)
-        for chosen in (tuple((voted or "").split(">")), best_container(found)):
+        for chosen in (tuple((voted or "").split(">")), article(found)):
             if inside := [text for path, text in found if path[:len(chosen)] == chosen]:
                 return "\n\n".join(inside)
         return ""
@@ -130,7 +141,7 @@ def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """(host, path): the container path that most pages of each host chose."""
+    """(host, path): the path of an article or main that most pages of each host chose."""
     return (pages.select(host(F.col("url")).alias("host"), "html")
             .mapInArrow(_votes, "host string, path string").where(F.col("path") != "")
             .groupBy("host", "path").agg(F.count(F.lit(1)).alias("votes"))
@@ -142,7 +153,7 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` has page_id, url and html.  White space within a block becomes one
     space, and blocks are joined by an empty line.  Null and empty pages, and
-    pages without an article, have an empty text.  Pages without a host vote
+    pages with nothing but marked parts, have an empty text.  Pages without a host vote
     together.
     """
     paths = written(host_paths(pages), "host-paths")

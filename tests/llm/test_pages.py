@@ -27,6 +27,21 @@ def test_main_text_follows_the_host(spark):
     assert page_text.main_text(pages.limit(0)).count() == 0
 
 
+def test_all_of_an_article_is_kept(spark):
+    """The pages are made up for this test."""
+    parts = ('<h1>Title</h1><section class="intro"><p>Intro</p></section><div class="body"><p>{0}</p></div>'
+             '<div class="share">Share</div><article class="comment"><p>Nice</p></article>').format("long " * 99)
+    bodies = [f'<nav>Home</nav><article class="post tag-a">{parts}</article><div>Elsewhere</div>',
+              f'<main><h1>Above</h1><article>{parts}</article></main>',
+              f'<article class="a">One</article><article class="b">{parts}</article>',
+              f'<div class="menu">Home</div><div class="page">{parts}</div>']
+    pages = spark.createDataFrame([(i, f"https://{i}.example/", f"<html><body>{body}</body></html>")
+                                   for i, body in enumerate(bodies)], "page_id long, url string, html string")
+    whole = "Title\n\nIntro\n\n" + " ".join(["long"] * 99)
+    assert [row.text for row in page_text.main_text(pages).orderBy("page_id").collect()] == [
+        whole, f"Above\n\n{whole}", f"One\n\n{whole}", whole]
+
+
 def _block(number, payload):
     return b"HTTP/1.1 200 OK\r\nX-Page-Id: %d\r\n\r\n" % number + payload
 

@@ -7,8 +7,9 @@ subtracting its vector, without the rest of the text.
 
 The first eight parts are 64-bit hashes of the whole paragraph: they tell
 different texts apart.  The others count the paragraph's runs of three words,
-each with a sign in one of 256 parts of eight bits.  Differences between two
-sums show how much of the texts is shared, also within paragraphs.
+each with a sign in one of 256 parts of 32 bits, more than any text can fill.
+Differences between two sums show how much of the texts is shared, also within
+paragraphs.
 """
 
 from __future__ import annotations
@@ -46,25 +47,24 @@ class Fingerprints:
             runs = sh.rolling(sh.hash_words(sh.words(data), self.words), 3)
             part = (runs >> np.uint64(1)).astype(np.int64) % PARTS + PARTS * (runs & np.uint64(1)).astype(np.int64)
             counts = np.bincount(part, minlength=2 * PARTS)
-            found = self.vectors[text] = exact, (counts[:PARTS] - counts[PARTS:]).astype(np.uint8)
+            found = self.vectors[text] = exact, (counts[:PARTS] - counts[PARTS:]).astype(np.uint32)
         return found
 
     def of(self, text: str) -> bytes:
-        exact, alike = np.zeros(_EXACT // 8, np.uint64), np.zeros(PARTS, np.uint8)
+        exact, alike = np.zeros(_EXACT // 8, np.uint64), np.zeros(PARTS, np.uint32)
         for paragraph in text.split("\n"):
             whole, runs = self.paragraph(paragraph)
             exact = exact + whole
             alike = alike + runs
-        return exact.astype("<u8").tobytes() + alike.tobytes()
+        return exact.astype("<u8").tobytes() + alike.astype("<u4").tobytes()
 
 
 def likeness(a: bytes, b: bytes) -> float:
     """How much two fingerprinted texts share: 1 for equal ones, near 0 for unrelated ones."""
     if a == b:
         return 1.0
-    x, y = (np.frombuffer(f, np.uint8)[_EXACT:] for f in (a, b))
-    apart = (x - y).view(np.int8).astype(np.int64)
-    x, y = (v.view(np.int8).astype(np.int64) for v in (x, y))
+    x, y = (np.frombuffer(f, "<u4", offset=_EXACT) for f in (a, b))
+    apart, x, y = (v.view("<i4").astype(np.float64) for v in (x - y, x, y))
     size = (x @ x) + (y @ y)
     return float(min(1.0, max(0.0, 1 - (apart @ apart) / size))) if size else 0.0
 

@@ -2,14 +2,16 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by format.
 Removing them can leave words that still point to the person: a name or a place
-that the corpus shows beside one address and hardly anywhere else.  For every
-word near a protected value the corpus tells how much it discloses: the share
+that the corpus shows together with one address and hardly anywhere else.  For
+every word in a text with a protected value the corpus tells how much it discloses: the share
 of the word's documents that hold the value, and the bits of information that
 the word gives about it.  Words above both thresholds are treated like the
-value itself.
+value itself, wherever they stand in a text that holds it.  Where a script has no
+spaces, all between two marks or spaces is one word.
 
-Everything is built from DataFrame functions.  One pass finds the values and
-the words beside them, a second counts the documents of each such word.
+Everything is built from DataFrame functions.  One pass finds the values, a
+second counts words in the texts whose values stand in several, a third counts
+the documents of each word.
 """
 
 from __future__ import annotations
@@ -22,9 +24,7 @@ from postwash.session import written
 from postwash.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone", "term")
-#: Characters on either side of a value in which words can disclose it.
-NEAR = 60
-#: Different texts in which a word must stand beside a value before it counts.
+#: Different texts in which a word must stand together with a value before it counts.
 SUPPORT = 3
 #: Share of a word's documents that must hold the value.
 SHARE = 0.5
@@ -39,7 +39,10 @@ _IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _BYTES = r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]|)(?:\.|$)){4}$"
-_WORD = r"(?<![\p{L}\p{N}])\p{L}{4,}(?![\p{L}\p{N}])"
+_WORD = r"(?<![\p{L}\p{M}\p{N}])\p{L}[\p{L}\p{M}]*+(?!\p{N})"
+#: Words that can disclose a value: shorter ones than four letters only if written as names are.
+_TELLING = (r"(?<![\p{L}\p{M}\p{N}])(?:[\p{Lu}\p{Lt}][\p{L}\p{M}]++|\p{Lo}[\p{L}\p{M}]*+|\p{L}[\p{L}\p{M}]{3,}+)"
+            r"(?!\p{N})")
 
 
 def _digits(value: Column) -> Column:
@@ -67,71 +70,78 @@ def values(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def _beside(text: Column, span: Column) -> Column:
-    """Words (start, kind, end, value) near a value, on either side, that the window doesn't cut."""
-    def window(begin: Column, end: Column) -> Column:
-        first, last = F.greatest(begin - 1, F.lit(0)), F.least(end + 1, F.length(text))
-        part = F.substring(text, first + 1, last - first)
-        words = F.filter(matches(part, _WORD, 4), lambda w: (
-            ((w["start"] > 0) | (first == 0)) & ((w["end"] < last - first) | (last == F.length(text)))))
-        return F.transform(words, lambda w: F.struct(
-            (w["start"] + first).alias("start"), w["kind"].alias("kind"), (w["end"] + first).alias("end"),
-            F.lower(w["value"]).alias("value")))
+def _words(text: Column, pattern: str) -> Column:
+    """The words of a text that match ``pattern``, without those inside e-mail addresses."""
+    bare = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, _EMAIL, " ")).otherwise(text)
+    return F.regexp_extract_all(bare, F.lit(pattern), F.lit(0))
 
-    return F.concat(window(F.greatest(span["start"] - NEAR, F.lit(0)), span["start"]),
-                    window(span["end"], F.least(span["end"] + NEAR, F.length(text))))
 
-
-def disclosing(near: DataFrame, holders: DataFrame, docs: DataFrame, support: int = SUPPORT, share: float = SHARE,
+def disclosing(holding: DataFrame, docs: DataFrame, support: int = SUPPORT, share: float = SHARE,
                bits: float = BITS) -> DataFrame:
     """(protected, term) of the words that disclose a value.
 
-    ``near`` has protected (a value), term and mark (a text's hash), a row for
-    each document that has both; ``holders`` has protected and holders, its number
-    of documents; ``docs`` has text.  Words are counted for all
-    documents before the few near a value are picked.
+    ``holding`` has a row for each different text with values: text, copies (its
+    number of documents) and held, an array of (protected, holders): each value
+    and its number of documents.  ``docs`` has text.  Pairs are counted before
+    they meet the counts of words in all documents.
     """
-    together = (near.groupBy("protected", "term")
-                .agg(F.count(F.lit(1)).alias("together"), F.count_distinct("mark").alias("texts"))
+    telling = F.array_distinct(F.transform(_words(F.col("text"), _TELLING), F.lower))
+    together = (holding.select("copies", "held", F.explode(telling).alias("term"))
+                .select("copies", "term", F.explode("held").alias("value"))
+                .groupBy("value.protected", "value.holders", "term")
+                .agg(F.sum("copies").alias("together"), F.count(F.lit(1)).alias("texts"))
                 .where(F.col("texts") >= support))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
-    seen = (docs.select(F.explode(words).alias("term")).groupBy("term")
+    seen = (docs.select(F.explode(F.array_distinct(_words(F.lower("text"), _WORD))).alias("term")).groupBy("term")
             .agg(F.count(F.lit(1)).alias("seen")))
     total = docs.agg(F.count("text").alias("total"))
     part = F.col("together") / F.col("seen")
-    return (together.join(seen, "term").join(holders, "protected").join(F.broadcast(total))
+    return (together.join(seen, "term").join(F.broadcast(total))
             .where((part >= share) & (F.log2(part * F.col("total") / F.col("holders")) >= bits))
             .select("protected", "term"))
 
 
+def _holding(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """mark, copies, held, spans and text of each different text with a value that words can disclose.
+
+    Such a value stands in ``SUPPORT`` texts at least, and in so few documents
+    that a word can give ``BITS`` of information about it.
+    """
+    texts = found.where(F.size("spans") > 0).groupBy("mark").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("spans").alias("spans"), F.first("text").alias("text"))
+    texts = written(texts, "personal-texts")
+    held = texts.select("mark", "copies", F.explode(F.array_distinct(F.transform(
+        "spans", lambda s: F.xxhash64(s["kind"], s["value"])))).alias("protected"))
+    total = docs.agg(F.count("text").alias("total"))
+    often = (held.groupBy("protected").agg(F.sum("copies").alias("holders"), F.count(F.lit(1)).alias("texts"))
+             .where(F.col("texts") >= SUPPORT).join(F.broadcast(total))
+             .where(F.col("holders") * 2 ** BITS <= F.col("total")).select("protected", "holders"))
+    values_of = held.join(often, "protected").groupBy("mark").agg(
+        F.collect_list(F.struct("protected", "holders")).alias("held"))
+    return written(texts.join(values_of, "mark"), "personal-values")
+
+
 def personal_data(docs: DataFrame) -> DataFrame:
     """The personal data of each row of ``docs``, as (start, kind, end, value) in ``spans``.
 
     ``docs`` has doc_id and text.  Returns doc_id, mark (a hash of the text) and
-    spans, sorted; ``kind`` is a place in ``KINDS``.  Null and empty texts have
-    no spans.
+    spans, sorted; ``kind`` is a place in ``KINDS``.  A word that discloses a
+    value is found wherever it stands in the texts that hold the value.  Null and
+    empty texts have no spans.
     """
     text = F.coalesce("text", F.lit(""))
-    found = written(docs.select("doc_id", F.xxhash64("text").alias("mark"), values(text).alias("spans"),
-                                text.alias("text")).select(
-        "doc_id", "mark", "spans",
-        F.flatten(F.transform("spans", lambda s: F.transform(_beside(F.col("text"), s), lambda w: F.struct(
-            F.xxhash64(s["kind"], s["value"]).alias("protected"), w.alias("word"))))).alias("near")),
-        "personal-data")
-    pairs = F.array_distinct(F.transform("near", lambda n: F.struct(
-        n["protected"].alias("protected"), n["word"]["value"].alias("term"))))
-    holders = (found.select(F.explode(F.array_distinct("near.protected")).alias("protected"))
-               .groupBy("protected").agg(F.count(F.lit(1)).alias("holders")))
-    told = disclosing(found.select("mark", F.explode(pairs).alias("pair")).select(
-        "mark", "pair.protected", "pair.term"), holders, docs)
-    near = found.select("mark", F.explode("near").alias("near")).select(
-        "mark", "near.protected", "near.word")
-    terms = (near.withColumn("term", F.col("word.value")).join(told, ["protected", "term"])
-             .groupBy("mark").agg(F.collect_set("word").alias("terms")))
-    return found.join(terms, "mark", "left").select(
-        "doc_id", "mark", "spans", F.array_sort(F.concat(
-            "spans", F.coalesce("terms", F.array().cast(NO_SPANS)))).alias("all")).select(
-        "doc_id", "mark", F.col("all").alias("spans"))
+    found = docs.select("doc_id", F.xxhash64("text").alias("mark"), values(text).alias("spans"), text.alias("text"))
+    found = written(found.withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), "personal-data")
+    holding = _holding(found, docs)
+    told = disclosing(holding, docs).groupBy("protected").agg(F.collect_set("term").alias("told"))
+    terms = (holding.select("mark", F.explode("held.protected").alias("protected")).join(told, "protected")
+             .groupBy("mark").agg(F.array_distinct(F.flatten(F.collect_list("told"))).alias("told")))
+    words = matches(F.col("text"), _WORD, 4, lambda word: F.array_contains("told", F.lower(word)))
+    outside = F.filter(words, lambda w: ~F.exists(
+        "spans", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
+    terms = holding.join(terms, "mark").select("mark", outside.alias("terms"))
+    return found.select("doc_id", "mark", "spans").join(terms, "mark", "left").select(
+        "doc_id", "mark", F.array_sort(F.concat(
+            "spans", F.coalesce("terms", F.array().cast(NO_SPANS)))).alias("spans"))
 
 
 def sanitize(docs: DataFrame) -> DataFrame:

@@ -15,12 +15,12 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def matches(text: Column, pattern: str, kind: int) -> Column:
+def matches(text: Column, pattern: str, kind: int, keep: Callable[[Column], Column] | None = None) -> Column:
     """Array of (start, kind, end, value): leftmost non-overlapping matches of ``pattern``.
 
     Places are code points from 0, ends exclusive.  The pattern has no empty
     match.  A split by the same pattern gives the text between the matches,
-    whose lengths place them.
+    whose lengths place them.  ``keep`` tells from a match's value whether to list it.
     """
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(values.alias("value"), F.split(text, pattern, -1).alias("gap"))
@@ -31,7 +31,10 @@ def matches(text: Column, pattern: str, kind: int) -> Column:
         end = begin + F.length(pair["value"])
         span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
                         pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(state["found"], span).alias("found"))
+        found = F.array_append(state["found"], span)
+        if keep:
+            found = F.when(keep(pair["value"]), found).otherwise(state["found"])
+        return F.struct(end.alias("at"), found.alias("found"))
 
     return F.aggregate(F.filter(pairs, lambda pair: pair["value"].isNotNull()), start, step)["found"]
 

@@ -9,7 +9,8 @@ similarity of at least 0.75.  The steps:
    difference, so each chunk is indexed once for each place left out: all pairs
    within that distance share an entry.  A pair at similarity 0.75 shares none
    with a chance of 2 in 100,000, a closer pair with much less.
-3. Within an entry, signatures that agree in at least 13 places are joined.
+3. Within an entry, signatures that agree in at least 13 places are joined; in
+   a very large one all are.
    Chains of these joins form clusters, which hold every true link.
 4. Clusters are split into blocks of bounded size and the blocks compared in
    pairs, on full shingle sets; the links found give the final components.
@@ -24,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
-from itertools import groupby
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,8 @@ from postwash.sources.tables import read_table
 CHUNKS, CHUNK = 8, 4
 #: Places of two signatures that must agree; at similarity 0.75 fewer do once in 100,000 pairs.
 AGREE = 13
-#: Members of an index entry that are compared with one another; later ones form new
-#: sets of this size, joined to the first without a comparison.
+#: Members of an index entry that are compared with one another; in a larger entry all
+#: are joined to the first without a comparison.
 ENTRY = 4096
 #: Shingles of a cluster that one block holds.
 BLOCK = 500_000
@@ -149,19 +150,12 @@ def _clustered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Edges within each index entry; the rows come sorted by entry."""
     def pairs() -> Iterator[tuple[bytes, bytes]]:
         for _, rows in groupby(_rows(batches), key=lambda row: row[0]):
-            first = None
-            while True:
-                members = [row for _, row in zip(range(ENTRY), rows)]
-                if not members:
-                    break
-                if first is not None:
-                    yield first, members[0][1]
-                    for member in members[1:]:
-                        yield first, member[1]
-                    continue
-                first = members[0][1]
-                if len(members) > 1:
-                    yield from _alike(members)
+            members = list(islice(rows, ENTRY + 1))
+            if len(members) > ENTRY:
+                for member in chain(members[1:], rows):
+                    yield members[0][1], member[1]
+            elif len(members) > 1:
+                yield from _alike(members)
     return _edges(pairs())
 
 

@@ -222,8 +222,10 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 75) -> Data
     Null texts and texts without words have none and are linked with nothing.
     Rows that repeat a doc_id are separate documents under one name.  Rows
     without a doc_id take part; alone in a component they have no component_id
-    and are kept.
+    and are kept.  ``percent`` is 75 or more: the index would miss links below.
     """
+    if percent < 75:
+        raise ValueError(f"percent must be 75 or more, not {percent}")
     sketches = written(docs.select("doc_id", "text").mapInArrow(
         lambda batches: _sketches(batches, length),
         docs.select("doc_id").schema.add("n", "long").add("node", "binary").add("signature", "binary")),

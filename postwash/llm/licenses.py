@@ -4,7 +4,8 @@ Every run of three words of every text is looked up among the runs of known
 notices.  Where a text quotes a notice, the difference between the two places
 stays the same from word to word: such hits lie on one diagonal.  Hits are
 counted for each diagonal; a word left out or put in moves the rest to a
-neighbouring one, so neighbours are merged.  A merged span whose hits cover
+neighbouring one, so neighbours are merged if they are closer than the notice is
+long; farther ones are repeats of it.  A merged span whose hits cover
 enough of the notice is a quotation of it.
 
 Everything is built from DataFrame functions; only hits are shuffled.
@@ -82,7 +83,8 @@ def quotations(docs: DataFrame) -> DataFrame:
     diagonals = hits.groupBy(*quoted, "diagonal").agg(
         F.count(F.lit(1)).alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"))
     order = Window.partitionBy("doc_id", "mark", "notice").orderBy("diagonal")
-    new = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > APART, F.lit(True)).cast("int")
+    apart = F.least(F.lit(APART), F.col("notice_words") - 1)
+    new = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > apart, F.lit(True)).cast("int")
     spans = (diagonals.withColumn("new", new).withColumn("span", F.sum("new").over(order))
              .groupBy(*quoted, "span")
              .agg(F.sum("votes").alias("votes"), F.count(F.lit(1)).alias("parts"),

@@ -53,6 +53,11 @@ DISTINCTIVE_CHARACTERS = {
     "pt": "ãõ",
 }
 
+#: Letters that no default language writes.  Where one word in ten has one, the text is in another
+#: language, though it may share short words with a known one.
+FOREIGN_CHARACTERS = "ąćęłńśźżčďěňřšťůžľĺŕđțșāēīūģķļņėįųō"
+_FOREIGN = re.compile(rf"\w*[{FOREIGN_CHARACTERS}]\w*")
+
 #: Python form of the tokenizer in ``postwash.functions.text`` (letters, digits, '_').
 _TOKEN = re.compile(r"[^\W]+")
 
@@ -81,6 +86,8 @@ def language_voter(languages: tuple[str, ...] = DEFAULT_LANGUAGES, fallback: str
             count, script = max((len(found.findall(lowered)), code) for code, found in _SCRIPTS)
             if 2 * count > letters:
                 return script
+            if 10 * len(_FOREIGN.findall(lowered)) >= len(_TOKEN.findall(lowered)):
+                return None
         found = set(_TOKEN.findall(lowered))
         best, winner = 0, None
         for code, words in lists:

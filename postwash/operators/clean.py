@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from postwash.functions.codec import decode_value, is_json_object, parse_json
 from postwash.functions.language import DEFAULT_LANGUAGES, detect_language
 from postwash.functions.text import flatten_newlines
+from postwash.operators.language_detector import LanguageDetector
 from postwash.schemas import CLEAN_DEFAULTS, CLEAN_POST, RAW_POST
 
 
@@ -65,9 +66,15 @@ def flatten_post_text(df: DataFrame, columns: Iterable[str] = ("title", "text"))
 
 
 def filter_language(df: DataFrame, column: str = "text", lang: str = "en",
-                    languages: tuple[str, ...] = DEFAULT_LANGUAGES) -> DataFrame:
-    """Keep rows whose ``column`` is written in ``lang``; letterless text never is."""
-    return df.where(detect_language(column, languages).eqNullSafe(F.lit(lang)))
+                    languages: tuple[str, ...] = DEFAULT_LANGUAGES,
+                    detector: LanguageDetector | None = None) -> DataFrame:
+    """Keep rows whose ``column`` is written in ``lang``; letterless text never is.
+
+    Stop words decide, or a fitted ``detector``, which also judges short texts and
+    languages without a stop-word list.
+    """
+    found = detector.detect(column) if detector else detect_language(column, languages)
+    return df.where(found.eqNullSafe(F.lit(lang)))
 
 
 def dedup_posts(df: DataFrame, keys: Iterable[str] = ("title", "text")) -> DataFrame:
@@ -92,13 +99,14 @@ def clean_fields(messages: DataFrame, keep: Iterable[str] = (), flatten: bool =
     return flatten_post_text(df) if flatten else df
 
 
-def clean_posts(messages: DataFrame, languages: tuple[str, ...] = DEFAULT_LANGUAGES) -> DataFrame:
+def clean_posts(messages: DataFrame, languages: tuple[str, ...] = DEFAULT_LANGUAGES,
+                detector: LanguageDetector | None = None) -> DataFrame:
     """Batch cleaner: the distinct English posts of a post topic.
 
     Parse permissively, fill nulls, flatten line feeds, keep English bodies,
     then one row per exact (title, text).
     """
-    return dedup_posts(filter_language(clean_fields(messages), languages=languages))
+    return dedup_posts(filter_language(clean_fields(messages), languages=languages, detector=detector))
 
 
 def clean_posts_basic(messages: DataFrame) -> DataFrame:

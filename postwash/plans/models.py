@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from postwash.functions.language import detect_language, is_english
 from postwash.operators.clean import clean_fields, filter_language
+from postwash.operators.language_detector import LanguageDetector, count_letters
 from postwash.operators.language_profiles import detect_with_profiles, fit_language_profiles
 from postwash.operators.sentiment_model import fit_sentiment_model, score_with_model
 from postwash.plans.pipelines import route_posts_by_language
@@ -94,6 +95,36 @@ def detect_language_profiles_job(spark: SparkSession, tables: str) -> DataFrame:
     return detected.select("sample_id", "detected")
 
 
+def phrases_of_five(texts: DataFrame) -> DataFrame:
+    """(rating_id, phrase, words, lang): texts cut into phrases of five words.
+
+    Fewer than five words left over belong to the phrase before, if there is one.
+    """
+    words = F.filter(F.split("text", r"[ \t\n\r]+"), lambda word: word != "")
+    cut = (texts.select("rating_id", "lang", words.alias("words")).where(F.size("words") > 0)
+           .withColumn("last", F.greatest(F.lit(1), F.floor(F.size("words") / 5).cast("int"))))
+    taken = F.when(F.col("phrase") == F.col("last"), F.size("words")).otherwise(5)
+    return (cut.withColumn("phrase", F.explode(F.sequence(F.lit(1), "last")))
+            .select("rating_id", "phrase",
+                    F.array_join(F.slice("words", 5 * F.col("phrase") - 4, taken), " ").alias("words"), "lang"))
+
+
+def detect_phrase_languages_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every phrase of held-out rated texts.
+
+    The detector learns from the other rated texts and language samples, and is
+    saved and loaded as a stream would load it.  Its accuracy is recorded beside it.
+    """
+    run = run_folder(spark, "language_detector")
+    samples, rated = (_split_by_text(read_table(spark, tables, name).select(*columns, "text", "lang"))
+                      for name, columns in (("lang_samples", []), ("rated_texts", ["rating_id"])))
+    count_letters(samples[0].unionByName(rated[0].drop("rating_id"))).write.parquet(f"{run}/detector")
+    detector = LanguageDetector.load(spark, f"{run}/detector")
+    judged = phrases_of_five(rated[1]).withColumn("detected", detector.detect("words"))
+    record_accuracy(judged, "lang", "detected", f"{run}/accuracy", "lang")
+    return judged.select("rating_id", "phrase", "detected")
+
+
 def detect_unseen_languages_job(spark: SparkSession, tables: str) -> DataFrame:
     """The language of rated texts, null where no profile was learned for it."""
     profiles = stored_profiles(read_table(spark, tables, "lang_samples"), run_folder(spark, "language_profiles"))

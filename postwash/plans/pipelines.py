@@ -18,6 +18,7 @@ from postwash.functions.language import DEFAULT_LANGUAGES
 from postwash.functions.text import clean_text
 from postwash.operators.clean import clean_fields, filter_language
 from postwash.operators.feeds import skip_existing
+from postwash.operators.language_detector import LanguageDetector
 from postwash.operators.language_profiles import detect_with_profiles
 from postwash.operators.normalize import normalize_posts, normalize_tweets
 from postwash.operators.rules import match_rules
@@ -37,25 +38,27 @@ def post_time() -> Column:
 
 
 def cleaned_posts(messages: DataFrame, languages: tuple[str, ...] = DEFAULT_LANGUAGES,
-                  horizon: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+                  horizon: str | None = None, keep: tuple[str, ...] = (),
+                  detector: LanguageDetector | None = None) -> DataFrame:
     """The cleaner on a stream of post messages.
 
     Parse, fill, flatten and keep English; then each (title, text) once across
     all micro-batches, or only within ``horizon`` of the post time when given
     (bounded state; later rows are dropped).  ``keep`` names message columns to
-    carry along.
+    carry along.  A fitted ``detector`` judges the language in place of stop words.
     """
     if horizon is None:
-        return dedup_stream(filter_language(clean_fields(messages, keep), languages=languages))
+        return dedup_stream(filter_language(clean_fields(messages, keep), languages=languages, detector=detector))
     timed = clean_fields(messages.withColumn("post_time", post_time()), [*keep, "post_time"])
-    return dedup_stream_within(filter_language(timed, languages=languages), ["title", "text"],
+    return dedup_stream_within(filter_language(timed, languages=languages, detector=detector), ["title", "text"],
                                "post_time", horizon)
 
 
 def clean_posts_stream(spark: SparkSession, transport: Transport, input_topic: str,
                        output_topic: str, checkpoint: str, output: Transport | None = None,
                        trigger: str = "available_now", horizon: str | None = None,
-                       languages: tuple[str, ...] = DEFAULT_LANGUAGES) -> StreamingQuery:
+                       languages: tuple[str, ...] = DEFAULT_LANGUAGES,
+                       detector: LanguageDetector | None = None) -> StreamingQuery:
     """Topic to topic: cleaned English posts published as JSON, each key once.
 
     Reads ``input_topic`` from the earliest offset; writes values with the
@@ -63,7 +66,7 @@ def clean_posts_stream(spark: SparkSession, transport: Transport, input_topic: s
     ``output_topic`` on ``output`` (default: the input transport).
     """
     messages = read_topic(spark, transport, input_topic, stream=True)
-    cleaned = cleaned_posts(messages, languages, horizon)
+    cleaned = cleaned_posts(messages, languages, horizon, detector=detector)
     values = cleaned.select(encode_json(*CLEAN_FIELDS).alias("value"))
     writer = topic_writer(to_messages(values, topic=output_topic), output or transport, checkpoint)
     return run_stream(writer, trigger=trigger)

@@ -29,15 +29,22 @@ def parse_json(text: Column | str, schema: T.StructType | str) -> Column:
 
     Field names match exactly (case-sensitive); a number read into a string
     field becomes its JSON text; a member of the wrong type gives null in that
-    field only; malformed, non-object or JSON-null input gives all nulls.
+    field only; malformed, non-object or JSON-null input gives all nulls, and so
+    does text after the object's end.
     """
-    return F.from_json(_col(text), schema, {"mode": "PERMISSIVE"})
+    return F.from_json(F.when(is_single_json(text), _col(text)), schema, {"mode": "PERMISSIVE"})
+
+
+def is_single_json(text: Column | str) -> Column:
+    """True when the text is one valid JSON value and nothing else; null for a null text."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _col(text), F.lit("]"))) == 1,
+                      F.when(_col(text).isNotNull(), F.lit(False)))
 
 
 def is_json_object(text: Column | str) -> Column:
     """True when the text is a JSON object, false when it is null, empty,
     malformed, or valid JSON of another kind (array, scalar, null)."""
-    return F.coalesce(F.json_object_keys(_col(text)).isNotNull(), F.lit(False))
+    return F.coalesce(is_single_json(text) & F.json_object_keys(_col(text)).isNotNull(), F.lit(False))
 
 
 def extract_field(text: Column | str, name: str = "text") -> Column:

@@ -95,7 +95,8 @@ def message_lag_seconds(messages: DataFrame) -> DataFrame:
     ``log_time`` minus that time, in seconds.
     """
     text = decode_value("value")
-    post_ts = parse_json(text, "timestamp DOUBLE").getField("timestamp")
+    made = parse_json(text, "timestamp DOUBLE").getField("timestamp")
+    post_ts = F.when(F.abs(made) < F.lit(float("inf")), made)  # the strings "NaN" and "Infinity" parse as numbers
     tweet_ts = parse_timestamp(parse_json(text, "timestamp STRING").getField("timestamp"))
     log_s = F.unix_micros("log_time") / F.lit(1_000_000.0)
     lag = (F.when(F.col("topic") == POST_TOPIC, log_s - post_ts)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 import brute
+from postwash.functions.codec import extract_field, is_json_object, parse_json
 from postwash.plans import transforms
 
 
@@ -97,3 +98,10 @@ def test_filter_language_keeps_only_objects_with_letters(spark, request, folder)
         obj = brute.as_object(by_key[(r.partition_id, r.log_offset)]["value"])
         assert obj is not None
         assert any(ch.isalpha() for ch in r.text)
+
+
+def test_text_after_an_object_is_malformed(spark):
+    values = ['{"title":"a"} x', '{"title":"a"}{"title":"b"}', '{"title":"a"},{"title":"b"}', ' {"title":"a"}\n', "", None]
+    found = spark.createDataFrame([(v,) for v in values], "v string").select(
+        parse_json("v", "title string").getField("title"), extract_field("v", "title"), is_json_object("v")).collect()
+    assert [tuple(row) for row in found] == [(None, None, False)] * 3 + [("a", "a", True)] + [(None, None, False)] * 2

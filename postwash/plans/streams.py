@@ -25,9 +25,13 @@ from postwash.plans.transforms import log, posts
 from postwash.schemas import CLEAN_POST, POST_TOPIC, RAW_POST, RAW_TWEET, TWEET_TOPIC
 from postwash.session import run_folder
 from postwash.sources.feeds import read_post_feed, read_tweet_feed
+from postwash.sources.replay import Start, replay_topic
 from postwash.sources.tables import read_table, table_path
 from postwash.sources.transport import Transport, read_topic, read_topics, to_messages, topic_writer
+from postwash.streaming.bursts import duplicate_bursts
 from postwash.streaming.dedup import dedup_stream, dedup_stream_within
+from postwash.streaming.keywords import KeywordTracker
+from postwash.streaming.newest import newest_posts_stream
 from postwash.streaming.runner import DeliveryCounter, run_stream
 from postwash.streaming.sinks import ChangelogSink, foreach_batch
 
@@ -379,3 +383,89 @@ GROUP BY ALL
 """
 
 DISTINCT_TWEETS_SQL = "SELECT DISTINCT id, text, author_id, created_at FROM tweet_feed"
+
+
+# -- replays, live keywords, bursts and lists kept on streams ------------------------------
+
+#: Where a replay starts unless told otherwise.
+REPLAY_FROM = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
+
+REPLAYED_MESSAGES_SQL = """
+WITH starts AS (
+    SELECT partition_id, min(log_offset) AS first FROM feed_messages
+    WHERE topic = 'redditData' AND log_time >= TIMESTAMP '2026-03-15 00:00:00' GROUP BY partition_id
+)
+SELECT topic, partition_id, log_offset, value FROM feed_messages JOIN starts USING (partition_id)
+WHERE topic = 'redditData' AND log_offset >= first
+"""
+
+LIVE_KEYWORD_HITS_SQL = r"""
+WITH rules AS (
+    SELECT keyword, min(requested_at) AS since,
+           list_distinct(regexp_extract_all(lower(keyword), '[\p{L}\p{N}_]+')) AS terms
+    FROM keyword_rules GROUP BY keyword
+), tweets AS (
+    SELECT DISTINCT id, text, created_at, regexp_extract_all(lower(text), '[\p{L}\p{N}_]+') AS tokens,
+           try_cast(created_at AS TIMESTAMPTZ) AS made FROM tweet_feed
+)
+SELECT keyword, id, text, created_at FROM tweets JOIN rules
+ON len(terms) > 0 AND list_has_all(tokens, terms) AND made >= since::TIMESTAMP AT TIME ZONE 'UTC'
+"""
+
+NEWEST_POSTS_BY_COMMUNITY_SQL = """
+WITH posts AS (
+    SELECT subreddit, id, max(created_utc) AS created_utc, arg_max(title, created_utc) AS title
+    FROM post_feed GROUP BY subreddit, id
+)
+SELECT subreddit, row_number() OVER (PARTITION BY subreddit ORDER BY created_utc DESC, id)::INT AS rank,
+       id, title, created_utc FROM posts QUALIFY rank <= 5
+"""
+
+
+def replay_topic_job(spark: SparkSession, tables: str, topic: str = POST_TOPIC, start: Start = REPLAY_FROM) -> DataFrame:
+    """A topic streamed again from ``start``; a restart that asks for another start adds nothing."""
+    run = run_folder(spark, "replay_topic")
+    for begin in (start, {0: 0}):
+        messages = replay_topic(spark, log(tables), topic, begin, f"{run}/checkpoint")
+        _file_sink(messages.select("topic", "partition_id", "log_offset", "value"), f"{run}/out", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/out")
+
+
+def _kept(changes: DataFrame, sink: ChangelogSink, checkpoint: str) -> DataFrame:
+    """The latest rows of an update-mode stream, after a run over all that is there and a restart."""
+    for _ in range(2):
+        run_stream(changes.writeStream.outputMode("update").foreachBatch(sink.write_batch), checkpoint)
+    return sink.read(changes.sparkSession)
+
+
+def track_live_keywords_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The tweets that each keyword hits from its first request on."""
+    run = run_folder(spark, "live_keywords")
+    tracker = KeywordTracker(lambda: read_table(spark, tables, "keyword_rules"), run)
+    feed = read_tweet_feed(spark, table_path(tables, "tweet_feed"), stream=True)
+    run_stream(feed.writeStream.foreachBatch(tracker.write_batch), f"{run}/checkpoint")
+    return tracker.read(spark)
+
+
+def newest_posts_by_community_job(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:
+    """The newest posts of every community, as a stream of deliveries leaves them."""
+    run = run_folder(spark, "newest_by_community")
+    feed = read_post_feed(spark, table_path(tables, "post_feed"), stream=True)
+    return _kept(newest_posts_stream(feed, n), ChangelogSink(f"{run}/out", ["subreddit", "rank"]), f"{run}/checkpoint")
+
+
+def late_messages(messages: DataFrame, horizon: dt.timedelta) -> DataFrame:
+    """(title, text, log_time, late): late posts were made more than ``horizon`` before they were logged."""
+    made = parse_json(decode_value("value"), "timestamp DOUBLE").getField("timestamp")
+    age = F.unix_micros("log_time") / F.lit(1e6) - made
+    late = (F.abs(made) < F.lit(float("inf"))) & (age > F.lit(horizon.total_seconds()))
+    return select_post_fields(messages.withColumn("late", F.coalesce(late, F.lit(False))),
+                              keep=["log_time", "late"]).select("title", "text", "log_time", "late")
+
+
+def duplicate_bursts_job(spark: SparkSession, tables: str, horizon: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+    """How often each post was repeated within a horizon, and how many of its messages came late."""
+    run = run_folder(spark, "duplicate_bursts")
+    posts = late_messages(read_topic(spark, log(tables), POST_TOPIC, stream=True), horizon)
+    sink = ChangelogSink(f"{run}/out", ["title", "text", "opened_at"])
+    return _kept(duplicate_bursts(posts, horizon), sink, f"{run}/checkpoint").drop("expired")

@@ -36,6 +36,9 @@ CASES = [
     (reports.score_sentiment_job, reports.POST_LEXICON_SCORES_SQL),
     (streams.message_volume_stream_job, streams.HOURLY_MESSAGE_VOLUME_SQL),
     (streams.dedup_tweet_deliveries_job, streams.DISTINCT_TWEETS_SQL),
+    (streams.replay_topic_job, streams.REPLAYED_MESSAGES_SQL),
+    (streams.track_live_keywords_job, streams.LIVE_KEYWORD_HITS_SQL),
+    (streams.newest_posts_by_community_job, streams.NEWEST_POSTS_BY_COMMUNITY_SQL),
 ]
 
 

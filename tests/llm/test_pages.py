@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import time
 from base64 import b32encode
 
+import pytest
+
 from postwash.llm import archives, page_text
 from postwash.session import run_folder
 
@@ -42,6 +45,49 @@ def test_all_of_an_article_is_kept(spark):
         whole, f"Above\n\n{whole}", f"One\n\n{whole}", whole]
 
 
+def body(content):
+    return f"<html><body>{content}</body></html>"
+
+
+LONG = "long " * 60
+
+
+@pytest.mark.parametrize("content, expected", [
+    ('<article><header class="entry-header"><h1>Title</h1></header><p>One</p></article>', ["Title", "One"]),
+    ('<article><p>One</p><svg class="icon"/><p>Two</p><svg><title>no</title></svg></article>', ["One", "Two"]),
+    ("<article><p title=it's>One</p><p>Two isn't lost</p></article>", ["One", "Two isn't lost"]),
+    ('<article><div class="related-work">A</div><div class="market-share">B</div>'
+     '<div id="privacy-notice-history">C</div><div class="related-posts">no</div><div class="social-share">no</div></article>',
+     ["A", "B", "C"]),
+    (f'<div class="story"><p>{LONG}</p></div><div class="col-right"><a href="/">Home</a> <a href="/b">News</a></div>',
+     [LONG.strip()]),
+    (f'<h1>Title</h1><div class="story"><p>{LONG}</p></div>', ["Title", LONG.strip()]),
+    ("<p>a < b <3</p><!-- no --><p>c<br/>d</p><script>if (a</b) '<p>no</p>'</script>", ["a < b <3", "c d"]),
+    ("<p>One</p><noscript><p>Two</p>", ["One", "Two"]),
+])
+def test_text_of_a_page(content, expected):
+    """The pages are made up for this test."""
+    assert page_text.text_of(body(content)).split("\n\n") == expected
+
+
+def test_a_side_column_is_known_by_its_repetition(spark):
+    """The pages are made up; the host uses nothing but ``div``, and no telling names."""
+    page = '<div class="a"><div class="b{0}"><h1>{0}</h1><p>{1}</p></div><div class="c"><p>About this site</p></div></div>'
+    pages = spark.createDataFrame([(i, "https://a.example/", body(page.format(i, LONG))) for i in range(3)],
+                                  "page_id long, url string, html string")
+    found = page_text.main_text(pages.union(pages)).orderBy("page_id").collect()
+    assert [row.text for row in found] == [f"{i // 2}\n\n{LONG.strip()}" for i in range(6)]
+
+
+@pytest.mark.parametrize("piece", ['<p title="x>a', "<p title='>", "<", "<!--", "<a b=", "<div>", "</div><div>", "<svg>",
+                                   "<noscript><div>", "<p a=\"'>", "&", "<!", "<template "])
+def test_time_grows_with_the_length_of_broken_pages(piece):
+    """A megabyte is read in seconds, where looking ahead from every tag would take hours."""
+    begin = time.perf_counter()
+    page_text.text_of(piece * (1_000_000 // len(piece)))
+    assert time.perf_counter() - begin < 20
+
+
 def _block(number, payload):
     return b"HTTP/1.1 200 OK\r\nX-Page-Id: %d\r\n\r\n" % number + payload
 

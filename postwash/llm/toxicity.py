@@ -5,8 +5,11 @@ vectors for each pair of terms in a text, so a pair can count for more, or less,
 than its terms do apart: an insult beside the name of a group, for instance.
 
 Terms are words and word beginnings, hashed to 32 bits.  The model learns from a
-bounded sample of labelled documents, on the terms whose presence differs most
-between the labels, and then scores every document in one pass.
+bounded sample of labelled documents and then scores every document in one pass.
+It weighs two kinds of terms: those whose presence differs most between the
+labels, and those that tell texts apart best whatever the label, since a pair can
+matter though neither of its terms does alone.  A pair of terms that are both rare
+and harmless by themselves stays unknown.
 """
 
 from __future__ import annotations
@@ -25,8 +28,8 @@ from postwash.sources.tables import read_table
 
 #: Labelled documents that a model learns from, at most.
 SAMPLE = 12_000
-#: Terms with weights.
-TERMS = 512
+#: Terms with weights: by their difference between the labels, and by how evenly they divide the texts.
+TERMS, DIVIDING = 512, 256
 #: Lengths of word beginnings that count as terms, so that inflections share evidence.
 BEGINNINGS = (4, 5, 6, 7)
 #: A text with this score or more is toxic.
@@ -96,12 +99,14 @@ def train(texts: list[list[int]], labels: list[int], size: int, vector: int = 4,
     return state[:-1].reshape(size, vector + 1), float(state[-1])
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, terms: int = TERMS) -> Model | None:
+def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, terms: int = TERMS,
+        dividing: int = DIVIDING) -> Model | None:
     """Learn from labelled documents; None without documents of both labels.
 
     ``docs`` has doc_id and text, ``labels`` has doc_id and toxic.  Of several
-    labels of one document the largest counts.  No more than ``sample``
-    labelled documents are read, chosen by a hash of their doc_id.
+    labels of one document the largest counts, and repeated documents count each
+    time.  No more than ``sample`` labelled documents are read, chosen by a hash of
+    their doc_id.
     """
     chosen = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
@@ -115,10 +120,12 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, terms: int = T
         share = positive / n
         seen, toxic = F.col("seen"), F.col("toxic")
         weight = F.abs(toxic - seen * share) / F.sqrt(seen * share * (1 - share) + 1)
-        best = (lists.select("label", F.explode("terms").alias("term")).groupBy("term")
-                .agg(F.count(F.lit(1)).alias("seen"), F.sum("label").alias("toxic"))
-                .where(seen >= 3).orderBy(weight.desc(), "term").limit(terms))
-        places = {row.term: i for i, row in enumerate(best.collect())}
+        counts = (lists.select("label", F.explode("terms").alias("term")).groupBy("term")
+                  .agg(F.count(F.lit(1)).alias("seen"), F.sum("label").alias("toxic")).where(seen >= 3).persist())
+        best = [row.term for order, most in ((weight, terms), (F.least(seen, n - seen), dividing))
+                for row in counts.orderBy(order.desc(), "term").limit(most).collect()]
+        counts.unpersist()
+        places = {term: i for i, term in enumerate(dict.fromkeys(best))}
         if not places:
             return None
         known = F.array(*map(F.lit, places))

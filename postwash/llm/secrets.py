@@ -54,16 +54,20 @@ def _tokenizer(path: str) -> tiktoken.Encoding:
 def find(text: str, vocabulary: str) -> list[Span]:
     """(start, place in ``KINDS``, end) of each secret in a text, in order.
 
-    Random strings that touch a span of another kind are not repeated.
+    Random strings that touch a span of another kind are not repeated.  Runs under
+    20 characters have too few tokens to judge, and runs without a digit or without
+    a letter are taken for names and numbers.
     """
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 16]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    known = list(found)
+    known, reach = sorted(found, reverse=True), 0
     for m in _RUN.finditer(text):
+        while known and known[-1][0] < m.end():
+            reach = max(reach, known.pop()[2])
         run = m[0]
         if (not _MIXED.match(run) or _UUID.fullmatch(run)
-                or any(start < m.end() and m.start() < end for start, _, end in known)
+                or reach > m.start()
                 or _DIGEST.search(text, max(0, m.start() - 24), m.start())):
             continue
         if len(run) <= CHARACTERS_PER_TOKEN * len(_tokenizer(vocabulary).encode_ordinary(run)):

@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NO_SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
+#: Matches that are placed at a time.
+PART = 256
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -23,8 +25,8 @@ def matches(text: Column, pattern: str, kind: int, keep: Callable[[Column], Colu
     whose lengths place them.  ``keep`` tells from a match's value whether to list it.
     """
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(values.alias("value"), F.split(text, pattern, -1).alias("gap"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(NO_SPANS).alias("found"))
+    pairs = F.filter(F.arrays_zip(values.alias("value"), F.split(text, pattern, -1).alias("gap")),
+                     lambda pair: pair["value"].isNotNull())
 
     def step(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.length(pair["gap"])
@@ -36,7 +38,17 @@ def matches(text: Column, pattern: str, kind: int, keep: Callable[[Column], Colu
             found = F.when(keep(pair["value"]), found).otherwise(state["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
-    return F.aggregate(F.filter(pairs, lambda pair: pair["value"].isNotNull()), start, step)["found"]
+    # Appending copies a list, so long lists are built in parts.
+    def part(state: Column, some: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), F.array().cast(NO_SPANS).alias("found"))
+        return once(F.aggregate(some, start, step), lambda end: F.struct(
+            end["at"].alias("at"), F.array_append(state["found"], end["found"]).alias("found")))
+
+    parts = once(pairs, lambda all_pairs: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(all_pairs) / PART).cast("int")),
+        lambda i: F.slice(all_pairs, i * PART + 1, PART)))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{NO_SPANS}>").alias("found"))
+    return F.flatten(F.aggregate(parts, start, part)["found"])
 
 
 def listed(spans: Column, kinds: tuple[str, ...]) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 
@@ -26,7 +26,7 @@ MODEL = "piece_bpe_32k.model"
 #: What stands for a space in pieces.
 MARK = "▁"
 #: Marked words that a task's table holds before it starts anew.
-TABLE = 500_000
+TABLE = 200_000
 _MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
 _CROSSING = re.compile(f"[^{MARK}]{MARK}")
 
@@ -113,25 +113,33 @@ def decode(ids: Column | str, model: str | None = None) -> Column:
     return texts(ids)
 
 
-def ids_digest(ids: Column | str) -> Column:
-    """Lower-case hex SHA-256 of ids as little-endian unsigned 32-bit integers."""
-    @F.arrow_udf("string")
-    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([sha256(row.astype("<u4").tobytes()).hexdigest() for row in _lists(batch)], pa.string())
-    return digests(ids)
+def _digests(batches: Iterable[pa.RecordBatch], model: str | None) -> Iterator[pa.RecordBatch]:
+    words = _marked_words(_path(model))
+    for batch in batches:
+        rows = []
+        for text in batch.column(1):
+            ids = words.encode(text.as_py() or "")
+            decoded = words.processor.decode(np.frombuffer(ids, "<i4").tolist())
+            rows.append((len(ids) // 4, sha256(ids).hexdigest(), sha256(decoded.encode()).hexdigest()))
+        n, coded, decoded = zip(*rows) if rows else ((), (), ())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(n, pa.int64()), pa.array(coded, pa.string()), pa.array(decoded, pa.string())],
+            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
 
 def tokenized(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256) of every row of ``docs``, repeated rows included.
+    """Digests of the ids of every row of ``docs``, and of the text that they give back.
 
-    ``docs`` has doc_id and text; other columns are ignored.
+    ``docs`` has doc_id and text; other columns are ignored, and repeated rows are
+    repeated.  ``ids_sha256`` is over little-endian unsigned 32-bit integers,
+    ``decoded_sha256`` over UTF-8.  Only digests leave a task, so that texts and ids
+    need room one by one.
     """
-    coded = docs.select("doc_id", encode("text", model).alias("ids"))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest("ids").alias("ids_sha256"),
-                        F.sha2(decode("ids", model), 256).alias("decoded_sha256"))
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _digests(batches, model),
+        docs.select("doc_id").schema.add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string"))
 
 
 def tokenized_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Digests of the ids of every text of ``documents``, and of the text that they give back."""
+    """Ids of every text of ``documents`` and back, as digests."""
     return tokenized(read_table(spark, tables, "documents"))

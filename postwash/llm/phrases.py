@@ -2,20 +2,23 @@
 
 Counting every phrase of a corpus is wasteful, since nearly all are rare.  After
 Toivonen, a sample of the documents proposes the frequent phrases.  A full pass
-then counts those and their negative border exactly: every phrase whose parts,
-without its first or its last word, are both proposed.  A border phrase that
-turns out to be frequent was missed by the sample, and longer phrases that hold
-it may have been left out.  It joins the proposals, and a further pass counts
-what has become countable, until no pass finds such a phrase.  Then every
-frequent phrase has been counted, whatever the sample was.
-
-The proposals reach the tasks as a bitmap of fixed size.  A phrase that shares its
-bit with a proposal is counted without need, which changes no result.
+then counts those and their negative border: every phrase whose parts, without
+its first or its last word, are both proposed.  Border phrases that turn out to be
+frequent were missed by the sample, and longer phrases that hold them may have been
+left out.  An expansion pass therefore also counts every phrase left out so far
+whose counted parts are all frequent.  That closes the search: every frequent
+phrase has been counted then, whatever the sample was.
+
+The first pass knows phrases by a hash, which is little to shuffle for the many rare
+ones and can only count too much.  The expansion pass spells out what is frequent by
+those counts and counts it exactly.  What is proposed or frequent reaches the tasks
+as a bitmap of fixed size.  A phrase that shares its bit with another is counted
+without need, which changes no result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,13 +42,12 @@ COVERED = 80
 LISTED = 2000
 #: Bits of the proposals' bitmap: 8 MB.
 BITS = 1 << 26
-#: Words that a task counts at a time.
-WORDS = 1_000_000
+#: Words that a task counts at a time, at least.
+WORDS = 250_000
 
 _BREAK = b","
 _BREAKS = bytes.maketrans(b".;:!?\n\x0b\x0c\r", _BREAK * 9)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_COUNTED = "lang string, phrase string, length int, number long, border boolean, n long"
 
 
 def words(text: bytes) -> list[bytes]:
@@ -53,154 +55,151 @@ def words(text: bytes) -> list[bytes]:
     return text.lower().translate(_BREAKS).replace(_BREAK, b" , ").split()
 
 
-@dataclass
 class _Phrases:
     """The distinct phrases of one length in a list of words."""
 
-    at: np.ndarray  #: for each place the phrase that starts there, or -1
-    texts: list[bytes]
-    numbers: np.ndarray
-    n: np.ndarray
-    known: np.ndarray  #: whether an earlier pass counted the phrase
+    def __init__(self, at: np.ndarray, numbers: np.ndarray, known: np.ndarray,
+                 spelled: Callable[[np.ndarray], list[bytes]]):
+        self.at = at  #: for each place the phrase that starts there, or -1
+        self.numbers = numbers
+        self.known = known  #: whether an earlier pass counted the phrase
+        self.spelled = spelled  #: the texts of some phrases
+        self.n = np.bincount(at[at >= 0], minlength=len(numbers))
 
 
-class Proposals:
-    """The bitmap of the proposed phrases, and the one that an earlier pass used."""
+@dataclass
+class _Marks:
+    """Bitmaps of the phrases that the sample proposed and, in an expansion pass, of those found frequent."""
 
-    def __init__(self, bits: np.ndarray | None, before: np.ndarray | None = None):
-        self.bits, self.before = bits, before
+    proposed: np.ndarray | None = None
+    frequent: np.ndarray | None = None
 
-    @staticmethod
-    def _hold(bits: np.ndarray | None, numbers: np.ndarray, without: bool) -> np.ndarray:
-        if bits is None:
-            return np.full(len(numbers), without)
-        place = numbers & np.uint64(BITS - 1)
-        return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    def countable(self, parts: _Phrases) -> np.ndarray:
+        """Which phrases can be parts of the longer ones that this pass counts."""
+        if self.proposed is None:
+            return np.ones(len(parts.numbers), bool)
+        if self.frequent is None:
+            return _marked(self.proposed, parts.numbers)
+        return ~parts.known | _marked(self.frequent, parts.numbers)
 
-    def now(self, numbers: np.ndarray) -> np.ndarray:
-        """Which numbers are proposed; without a bitmap, all are."""
-        return self._hold(self.bits, numbers, True)
 
-    def earlier(self, numbers: np.ndarray) -> np.ndarray:
-        return self._hold(self.before, numbers, False)
+def _marked(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    place = numbers & np.uint64(BITS - 1)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _single(tokens: list[bytes], known: WordHashes, seed: np.uint64, counted: bool) -> tuple[_Phrases, int]:
-    """The words themselves, and how many there are."""
+def _single(tokens: list[bytes], known: WordHashes, seed: np.uint64, counted: bool) -> _Phrases:
+    """The words themselves."""
     coded = pa.array(tokens, pa.binary()).dictionary_encode()
     at, texts = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
-    n = np.bincount(at, minlength=len(texts))
     numbers = mix(np.fromiter(map(known.__getitem__, texts), np.uint64, len(texts)) + seed)
-    total = len(tokens)
-    if _BREAK in texts:
-        at[at == texts.index(_BREAK)] = -1
-        total -= int(n[texts.index(_BREAK)])
-        n[texts.index(_BREAK)] = 0
-    return _Phrases(at, texts, numbers, n, np.full(len(texts), counted)), total
+    at[at == texts.index(_BREAK)] = -1
+    return _Phrases(at, numbers, np.full(len(texts), counted), lambda some: [texts[i] for i in some.tolist()])
 
 
-def _longer(single: _Phrases, parts: _Phrases, length: int, proposals: Proposals) -> _Phrases:
-    """The countable phrases of ``length`` words, given those with one word less."""
-    proposed, before = proposals.now(parts.numbers), proposals.earlier(parts.numbers) & parts.known
+def _longer(single: _Phrases, parts: _Phrases, length: int, marks: _Marks) -> _Phrases:
+    """The countable phrases of ``length`` words; ``parts`` have one word less."""
     usable = parts.at >= 0
-    usable[usable] = proposed[parts.at[usable]]
+    usable[usable] = marks.countable(parts)[parts.at[usable]]
     places = np.flatnonzero(usable[:-1] & usable[1:])
-    first, last = parts.at[places], single.at[places + length - 1]
-    codes, pairs = pd.factorize(first * len(single.texts) + last)
+    codes, pairs = pd.factorize(parts.at[places] * len(single.numbers) + single.at[places + length - 1])
     example = np.empty(len(pairs), np.int64)
     example[codes] = places
-    first, last = np.divmod(pairs, len(single.texts))
-    rest = parts.at[example + 1]
+    first, last = np.divmod(pairs, len(single.numbers))
+    known = parts.known
+    if marks.frequent is not None:
+        known = known & _marked(marks.proposed, parts.numbers)
     at = np.full(len(single.at), -1)
     at[places] = codes
-    return _Phrases(at, [parts.texts[a] + b" " + single.texts[b] for a, b in zip(first.tolist(), last.tolist())],
-                    mix(parts.numbers[first] * _FACTOR + single.numbers[last]),
-                    np.bincount(codes, minlength=len(pairs)), before[first] & before[rest])
+    return _Phrases(at, mix(parts.numbers[first] * _FACTOR + single.numbers[last]),
+                    known[first] & known[parts.at[example + 1]],
+                    lambda some: [a + b" " + b for a, b in zip(parts.spelled(first[some]), single.spelled(last[some]))])
 
 
-def _counts(lang: str, tokens: list[bytes], known: WordHashes, proposals: Proposals,
-            longest: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases that no earlier pass counted; the number of words has no phrase."""
+def _levels(lang: str, tokens: list[bytes], known: WordHashes, marks: _Marks, longest: int) -> Iterator[_Phrases]:
     seed = np.uint64(known[lang.encode("utf-8", "surrogatepass")])
-    single, total = _single(tokens, known, seed, proposals.before is not None)
-    level = single
-    for length in range(1, longest + 1):
-        if length > 1:
-            level = _longer(single, level, length, proposals)
-        new = np.flatnonzero(~level.known & (level.n > 0))
-        numbers = level.numbers[new]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(new), pa.string()),
-             pa.array([level.texts[i] for i in new.tolist()], pa.binary()).cast(pa.string()),
-             pa.array(np.full(len(new), length, np.int32)), pa.array(numbers.view(np.int64)),
-             pa.array(~proposals.now(numbers)), pa.array(level.n[new].astype(np.int64))],
-            ["lang", "phrase", "length", "number", "border", "n"])
-    if proposals.before is None:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang]), pa.array([None], pa.string()), pa.array([0], pa.int32()), pa.array([0], pa.int64()),
-             pa.array([False]), pa.array([total], pa.int64())], ["lang", "phrase", "length", "number", "border", "n"])
-
-
-def _counted(docs: DataFrame, proposals: Proposals, longest: int, least: int) -> DataFrame:
-    """The phrases of (lang, text) with ``least`` occurrences, and each language's number of words."""
-    shared = docs.sparkSession.sparkContext.broadcast(proposals)
+    level = single = _single(tokens, known, seed, marks.frequent is not None)
+    yield single
+    for length in range(2, longest + 1):
+        level = _longer(single, level, length, marks)
+        yield level
+
+
+def _numbers(lang: str, tokens: list[bytes], known: WordHashes, marks: _Marks) -> Iterator[pa.RecordBatch]:
+    """(number, n) of the countable phrases; in the sample, of those that can be part of a longer one."""
+    for level in _levels(lang, tokens, known, marks, LONGEST - (marks.proposed is None)):
+        yield pa.RecordBatch.from_arrays([pa.array(level.numbers.view(np.int64)), pa.array(level.n)], ["number", "n"])
+
+
+def _spelled(lang: str, tokens: list[bytes], known: WordHashes, marks: _Marks) -> Iterator[pa.RecordBatch]:
+    """(lang, phrase, n) of what is frequent by its hash or was left out; the number of all words has no phrase."""
+    def batch(phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), phrases, pa.array(n)],
+                                          ["lang", "phrase", "n"])
+
+    for length, level in enumerate(_levels(lang, tokens, known, marks, LONGEST), 1):
+        if length == 1:
+            yield batch(pa.array([None], pa.string()), level.n.sum(keepdims=True))
+        some = np.flatnonzero(marks.countable(level) & (level.n > 0))
+        yield batch(pa.array(level.spelled(some), pa.binary()).cast(pa.string()), level.n[some])
+
+
+def _each(docs: DataFrame, count: Callable, marks: _Marks, schema: str) -> DataFrame:
+    """``count`` over the words of (lang, text), some at a time."""
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, pending = WordHashes(), {}
+        known, pending, size = WordHashes(100_000), {}, 0
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
-                tokens = pending.setdefault(lang, [])
-                tokens += words(text.as_py() or b"")
-                tokens.append(_BREAK)
-                if len(tokens) >= WORDS:
-                    yield from _counts(lang, pending.pop(lang), known, shared.value, longest)
-        for lang, tokens in pending.items():
-            yield from _counts(lang, tokens, known, shared.value, longest)
+            for lang, text in zip(batch.column(0), batch.column(1)):
+                found = words((text.as_py() or "").encode("utf-8", "surrogatepass"))
+                pending.setdefault(lang.as_py(), [_BREAK]).extend(found + [_BREAK])
+                size += len(found) + 1
+                if size >= WORDS:
+                    for some in pending.items():
+                        yield from count(*some, known, shared.value)
+                    pending, size = {}, 0
+        for some in pending.items():
+            yield from count(*some, known, shared.value)
 
-    return (docs.mapInArrow(rows, _COUNTED).groupBy("lang", "phrase", "length", "number", "border")
-            .agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("length") == 0)))
+    return docs.mapInArrow(rows, schema)
 
 
-def _with(bits: np.ndarray | None, phrases: DataFrame) -> np.ndarray:
-    """The bitmap with the bits of ``phrases`` set as well.
+def _frequent(docs: DataFrame, marks: _Marks, least: int) -> np.ndarray:
+    """A bit for the number of each countable phrase with ``least`` occurrences.
 
-    Spark builds it in parts of 4 KB, so that the driver gets as much as the bitmap holds.
+    Spark builds the bitmap in parts of 4 KB, so the driver gets as much as it holds, however many numbers there are.
     """
+    numbers = (_each(docs, _numbers, marks, "number long, n long").groupBy("number").agg(F.sum("n").alias("n"))
+               .where(F.col("n") >= least))
     place = F.col("number").bitwiseAND(BITS - 1) + 1  # bitmap positions count from 1
-    parts = (phrases.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
+    parts = (numbers.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
              .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")))
-    bits = np.zeros(BITS // 8, np.uint8) if bits is None else bits.copy()
+    bits = np.zeros(BITS // 8, np.uint8)
     for part, some in parts.toLocalIterator():
-        begin = (part - 1) * len(some)
-        bits[begin:begin + len(some)] |= np.frombuffer(some, np.uint8)
+        bits[(part - 1) * len(some):part * len(some)] = np.frombuffer(some, np.uint8)
     return bits
 
 
 def frequent_phrases(docs: DataFrame, sampled: int = SAMPLED) -> DataFrame:
-    """(lang, phrase, length, n) of all phrases of one to four words with 30 occurrences in a language.
+    """(lang, phrase, n) of all phrases of one to four words with 30 occurrences in a language.
 
     Words are runs of bytes other than spaces and tabs, with A-Z in lower case.
     A phrase goes over no line end and none of ``.,;:!?``.  A null language
     counts as ``und``; null and empty texts have no words, and repeated rows
-    count each time.  A row with length 0 has the number of all words of the
-    language.  ``docs`` has doc_id, lang and text and is read once for each
-    pass.  One document in ``sampled`` is in the sample, which affects only the
-    number of passes.
+    count each time.  A row without a phrase has the number of all words of the
+    language.  ``docs`` has doc_id, lang and text and is read three times.  One
+    document in ``sampled`` is in the sample, which affects only what each pass has
+    to count.
     """
     texts = docs.select("doc_id", F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(sampled)) == 0).drop("doc_id")
-    bits = _with(None, _counted(sample, Proposals(None), LONGEST - 1, PROPOSED))
-    before, passes = None, []
-    while True:
-        passes.append(written(_counted(texts.drop("doc_id"), Proposals(bits, before), LONGEST, SUPPORT), "phrases"))
-        missed = passes[-1].where(F.col("border") & (F.col("length") < LONGEST))
-        if missed.isEmpty():
-            break
-        before, bits = bits, _with(bits, missed)
-    found = passes[0]
-    for more in passes[1:]:
-        found = found.unionByName(more)
-    return found.select("lang", "phrase", "length", "n")
+    texts = texts.drop("doc_id")
+    proposed = _frequent(sample, _Marks(), PROPOSED)
+    marks = _Marks(proposed, _frequent(texts, _Marks(proposed), SUPPORT))
+    return written(_each(texts, _spelled, marks, "lang string, phrase string, n long")
+                   .groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+                   .where((F.col("n") >= SUPPORT) | F.col("phrase").isNull()), "phrases")
 
 
 def _part(first: Column | int, length: Column | int) -> Column:
@@ -219,9 +218,10 @@ def collocations(docs: DataFrame, listed: int = LISTED, sampled: int = SAMPLED)
     by score, then by ``a``, both descending, then by phrase.  ``docs`` is as for
     ``frequent_phrases``; a table without words gives no rows.
     """
-    found = written(frequent_phrases(docs, sampled), "frequent")
-    phrases = found.where("length > 1").withColumn("words", F.split("phrase", " "))
-    parts = found.where("length > 0")
+    found = frequent_phrases(docs, sampled)
+    parts = found.where("phrase IS NOT NULL")
+    phrases = (parts.withColumn("words", F.split("phrase", " ")).withColumn("length", F.size("words"))
+               .where("length > 1"))
     cuts = phrases.select("lang", "phrase", F.col("n").alias("a"), "words",
                           F.explode(F.sequence(F.lit(1), F.col("length") - 1)).alias("cut")).select(
         "lang", "phrase", "a", "cut", _part(1, F.col("cut")).alias("first"),
@@ -241,7 +241,7 @@ def collocations(docs: DataFrame, listed: int = LISTED, sampled: int = SAMPLED)
     apart = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*order)
     best = kept.withColumn("rank", F.row_number().over(apart)).where(F.col("rank") <= listed)
     best = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
-    totals = found.where("length = 0").groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = found.where("phrase IS NULL").select("lang", "n")
     return best.where(F.col("rank") <= listed).join(F.broadcast(totals), "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 

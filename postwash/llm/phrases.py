@@ -34,14 +34,16 @@ from postwash.sources.tables import read_table
 LONGEST = 4
 #: Occurrences that make a phrase frequent.
 SUPPORT = 30
-#: One document in so many is in the sample, which proposes phrases that it holds twice.
-SAMPLED, PROPOSED = 8, 2
+#: One document in so many is in the sample, which proposes phrases that it holds three times.
+SAMPLED, PROPOSED = 8, 3
 #: A phrase is dropped for a longer one that holds it, if that is so frequent, in percent.
 COVERED = 80
 #: Phrases listed for each language.
 LISTED = 2000
 #: Bits of the proposals' bitmap: 8 MB.
 BITS = 1 << 26
+#: Bits of a phrase's hash that are shuffled: phrases that share them are counted together, and apart later.
+HASHED = np.int64((1 << 40) - 1)
 #: Words that a task counts at a time, at least.
 WORDS = 250_000
 
@@ -128,7 +130,7 @@ def _levels(lang: str, tokens: list[bytes], known: WordHashes, marks: _Marks, lo
 def _numbers(lang: str, tokens: list[bytes], known: WordHashes, marks: _Marks) -> Iterator[pa.RecordBatch]:
     """(number, n) of the countable phrases; in the sample, of those that can be part of a longer one."""
     for level in _levels(lang, tokens, known, marks, LONGEST - (marks.proposed is None)):
-        yield pa.RecordBatch.from_arrays([pa.array(level.numbers.view(np.int64)), pa.array(level.n)], ["number", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(level.numbers.view(np.int64) & HASHED), pa.array(level.n)], ["number", "n"])
 
 
 def _spelled(lang: str, tokens: list[bytes], known: WordHashes, marks: _Marks) -> Iterator[pa.RecordBatch]:

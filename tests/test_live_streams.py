@@ -6,7 +6,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from postwash.session import run_folder
 from postwash.sources.replay import replay_topic

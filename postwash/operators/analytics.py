@@ -301,3 +301,56 @@ def newest_posts(posts: DataFrame, community: str = "all", n: int = 5) -> DataFr
                    [F.desc("created_utc"), F.asc("id")], n).select("id", "title", "created_utc", "rank")
 
 
+def sentiment_alerts(posts: DataFrame, tweets: DataFrame, rules: DataFrame, lexicon: list[tuple[str, int]],
+                     z_min: float = 2.0, min_past: int = 20, days: int = 7) -> DataFrame:
+    """Days on which the sentiment about a keyword departs from that of the ``days`` before.
+
+    z is the distance of the day's mean score from the usual one, in standard
+    errors: (mean_score - usual_score) * sqrt(mentions) / s, where usual_score and
+    s are the mean and sample standard deviation over the mentions of the days
+    before.  Fewer than ``min_past`` of those, or only equal scores, say nothing.
+
+    Each keyword's mentions are summed by day first, so the past is looked up
+    in one row a day, however much a keyword is talked about.
+    """
+    records = timed_records(posts, tweets).select(
+        "text", F.unix_date(utc_day("time")).alias("_day"), lexicon_score("text", lexicon).alias("score"))
+    daily = rule_hits(records, rules).groupBy("keyword", "_day").agg(
+        F.count(F.lit(1)).alias("mentions"), F.sum("score").alias("_sum"),
+        F.sum(F.col("score") * F.col("score")).alias("_squares"), F.min("score").alias("_low"), F.max("score").alias("_high"))
+    past = Window.partitionBy("keyword").orderBy("_day").rangeBetween(-days, -1)
+    n, total, squares = (F.sum(column).over(past) for column in ("mentions", "_sum", "_squares"))
+    varied = (n >= min_past) & (F.min("_low").over(past) < F.max("_high").over(past))
+    spread = F.sqrt((squares - total * total / n) / (n - 1))
+    mean = F.col("_sum") / F.col("mentions")
+    return (daily.select("keyword", F.date_from_unix_date("_day").alias("day"), "mentions", mean.alias("mean_score"),
+                         F.when(varied, total / n).alias("usual_score"), F.when(varied, spread).alias("_s"))
+            .withColumn("z", (F.col("mean_score") - F.col("usual_score")) * F.sqrt("mentions") / F.col("_s"))
+            .where(F.abs("z") >= z_min)
+            .select("keyword", "day", "mentions", *[F.round(c, 6).alias(c) for c in ("mean_score", "usual_score", "z")]))
+
+
+def search_posts(posts: DataFrame, queries: DataFrame, n: int = 10, query: str = "keyword") -> DataFrame:
+    """The ``n`` most relevant posts for each query, by BM25 over title and body (k1 = 1.2, b = 0.75).
+
+    A post counts once, as it was last delivered.  Its words are joined with
+    those that some query holds, so only matching words are shuffled, and tasks
+    pass on only their own best posts of a query.  Ties go to the lowest id.
+    """
+    wanted = (queries.select(query).where(F.col(query).isNotNull()).distinct()
+              .select(query, F.explode(F.array_distinct(tokens(query))).alias("token")))
+    texts = latest_deliveries(posts, "title", "selftext").select(
+        "id", F.concat(tokens("title"), tokens("selftext")).alias("tokens")).withColumn("length", F.size("tokens"))
+    size = texts.agg(F.count(F.lit(1)).alias("posts"), F.avg("length").alias("usual_length"))
+    found = (texts.select("id", "length", F.explode("tokens").alias("token"))
+             .join(wanted.select("token").distinct(), "token")
+             .groupBy("token", "id", "length").agg(F.count(F.lit(1)).alias("f")))
+    rarity = (found.groupBy("token").agg(F.count(F.lit(1)).alias("d")).join(F.broadcast(size))  # size is one row
+              .select("token", "usual_length",
+                      F.log(1 + (F.col("posts") - F.col("d") + 0.5) / (F.col("d") + 0.5)).alias("idf")))
+    weight = F.col("idf") * 2.2 * F.col("f") / (F.col("f") + 0.3 + 0.9 * F.col("length") / F.col("usual_length"))
+    scored = (found.join(rarity, "token").select("token", "id", weight.alias("weight")).join(wanted, "token")
+              .groupBy(query, "id").agg(F.round(F.sum("weight"), 6).alias("score")))
+    best = Window.partitionBy(query).orderBy(F.desc("score"), F.asc("id"))
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+            .select(query, "rank", "id", "score"))

@@ -61,6 +61,15 @@ def keyword_sentiment_job(spark: SparkSession, tables: str) -> DataFrame:
                                        read_table(spark, tables, "keyword_rules"), lexicon(spark, tables))
 
 
+def sentiment_alerts_job(spark: SparkSession, tables: str, z_min: float = 2.0, min_past: int = 20) -> DataFrame:
+    return analytics.sentiment_alerts(posts(spark, tables), tweets(spark, tables), read_table(spark, tables, "keyword_rules"),
+                                      lexicon(spark, tables), z_min, min_past)
+
+
+def search_posts_job(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
+    return analytics.search_posts(posts(spark, tables), read_table(spark, tables, "keyword_rules"), n)
+
+
 def trending_terms_job(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     return analytics.trending_terms(tweets(spark, tables), n)
 
@@ -249,3 +258,37 @@ SELECT subreddit, CAST(row_number() OVER (PARTITION BY subreddit ORDER BY simila
        AS rank, related, shared, similarity
 FROM ranked QUALIFY rank <= 5
 """
+
+SENTIMENT_ALERTS_SQL = f"""
+WITH {_TIMED_RECORDS},
+rules AS (
+  SELECT DISTINCT keyword, regexp_extract_all(lower(keyword), '[\\p{{L}}\\p{{N}}_]+') AS terms FROM keyword_rules),
+hits AS (
+  SELECT keyword, CAST(time AS DATE) AS day, score FROM rules JOIN scored ON len(terms) > 0 AND list_has_all(toks, terms)),
+days AS (SELECT keyword, day, count(*) AS mentions, avg(score) AS mean_score FROM hits GROUP BY ALL),
+compared AS (
+  SELECT d.*, avg(h.score) AS usual_score,
+         (mean_score - avg(h.score)) * sqrt(mentions) / stddev_samp(h.score) AS z
+  FROM days d JOIN hits h ON h.keyword = d.keyword AND h.day BETWEEN d.day - 7 AND d.day - 1
+  GROUP BY d.keyword, d.day, mentions, mean_score HAVING count(*) >= 20 AND min(h.score) < max(h.score))
+SELECT keyword, day, mentions, round(mean_score, 6) AS mean_score, round(usual_score, 6) AS usual_score, round(z, 6) AS z
+FROM compared WHERE abs(z) >= 2
+"""
+
+RELEVANT_POSTS_SQL = f"""
+WITH {_LATEST_POSTS},
+texts AS (
+  SELECT id, regexp_extract_all(lower(coalesce(title, '') || ' ' || coalesce(selftext, '')), '[\\p{{L}}\\p{{N}}_]+') AS toks
+  FROM latest),
+size AS (SELECT count(*) AS posts, avg(len(toks)) AS usual FROM texts),
+found AS (
+  SELECT token, id, len(toks) AS length, count(*) AS f FROM (SELECT id, toks, unnest(toks) AS token FROM texts) GROUP BY ALL),
+rarity AS (SELECT token, ln(1 + (posts - count(*) + 0.5) / (count(*) + 0.5)) AS idf FROM found, size GROUP BY token, posts),
+wanted AS (
+  SELECT DISTINCT keyword, unnest(regexp_extract_all(lower(keyword), '[\\p{{L}}\\p{{N}}_]+')) AS token FROM keyword_rules),
+scores AS (
+  SELECT keyword, id, round(sum(idf * 2.2 * f / (f + 0.3 + 0.9 * length / usual)), 6) AS score
+  FROM wanted JOIN found USING (token) JOIN rarity USING (token), size GROUP BY ALL)
+SELECT keyword, CAST(row_number() OVER (PARTITION BY keyword ORDER BY score DESC, id) AS INTEGER) AS rank, id, score
+FROM scores QUALIFY rank <= 10
+"""

@@ -33,6 +33,8 @@ CASES = [
     (reports.hourly_sentiment_job, reports.HOURLY_SENTIMENT_SQL),
     (reports.trending_terms_job, reports.TRENDING_TERMS_SQL),
     (reports.related_communities_job, reports.RELATED_COMMUNITIES_SQL),
+    (reports.sentiment_alerts_job, reports.SENTIMENT_ALERTS_SQL),
+    (reports.search_posts_job, reports.RELEVANT_POSTS_SQL),
     (reports.score_sentiment_job, reports.POST_LEXICON_SCORES_SQL),
     (streams.message_volume_stream_job, streams.HOURLY_MESSAGE_VOLUME_SQL),
     (streams.dedup_tweet_deliveries_job, streams.DISTINCT_TWEETS_SQL),

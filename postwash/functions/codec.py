@@ -57,6 +57,12 @@ def extract_field(text: Column | str, name: str = "text") -> Column:
     return parse_json(text, field).getField(name)
 
 
+def extract_string(text: Column | str, name: str = "text") -> Column:
+    """One top-level string of a JSON object; null when the member is absent or of another type."""
+    member = parse_json(text, T.StructType([T.StructField(name, T.VariantType())])).getField(name)
+    return F.when(F.schema_of_variant(member) == F.lit("STRING"), member.cast("string"))
+
+
 def encode_json(*columns: Column | str) -> Column:
     """Serialize columns as one JSON object, in order, writing nulls as null.
 

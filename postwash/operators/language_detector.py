@@ -42,7 +42,7 @@ def _letters(text: str | None) -> str:
     return f" {spaced} " if spaced else ""
 
 
-def _cells(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def letter_cells(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The cell of every run of letters, and the row that it belongs to."""
     spelled = [_letters(text) for text in texts]
     codes = np.frombuffer("".join(spelled).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
@@ -63,7 +63,7 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs, texts = (np.array(column.to_pylist(), object) for column in batch.columns)
         for lang in set(langs):
             some = texts[langs == lang]
-            n = sum(np.bincount(_cells(some[i:i + TEXTS])[0], minlength=CELLS) for i in range(0, len(some), TEXTS))
+            n = sum(np.bincount(letter_cells(some[i:i + TEXTS])[0], minlength=CELLS) for i in range(0, len(some), TEXTS))
             used = np.flatnonzero(n)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(n[used])],
                                              ["lang", "cell", "n"])
@@ -101,7 +101,7 @@ class LanguageDetector:
         """The language of each text, or None without letters or in none of the languages."""
         if not self.codes:
             return [None] * len(texts)
-        cells, rows = _cells(texts)
+        cells, rows = letter_cells(texts)
         runs = np.bincount(rows, minlength=len(texts))
         totals = np.stack([np.bincount(rows, self.logs[cells, i], len(texts)) for i in range(len(self.codes))], 1)
         best = totals.argmax(1)

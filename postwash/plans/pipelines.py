@@ -8,14 +8,16 @@ offsets and deduplication state after a stop or a failure.  Topics live on a
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postwash.functions.codec import decode_value, encode_json, extract_field
+from postwash.functions.codec import decode_value, encode_json, extract_field, extract_string
 from postwash.functions.language import DEFAULT_LANGUAGES
 from postwash.functions.text import clean_text
+from postwash.operators.batch_sentiment import Scorer, score_in_batches
 from postwash.operators.clean import clean_fields, filter_language
 from postwash.operators.feeds import skip_existing
 from postwash.operators.language_detector import LanguageDetector
@@ -134,3 +136,18 @@ def clean_all_text(messages: DataFrame) -> DataFrame:
 def read_both_feeds(spark: SparkSession, transport: Transport, stream: bool = True) -> DataFrame:
     """One consumer over the post and tweet topics."""
     return read_topics(spark, transport, [POST_TOPIC, TWEET_TOPIC], stream=stream)
+
+
+def score_topics(spark: SparkSession, transport: Transport, topics: Iterable[str], load: Callable[[], Scorer],
+                 checkpoint: str, folder: str, trigger: str = "available_now") -> StreamingQuery:
+    """Sentiment of every message of the topics, as it arrives, stored once each below ``folder``.
+
+    Rows have topic, partition_id, log_offset, predicted in {-1, 0, 1} and score
+    in [-1, 1]; both are null for a message without a text.  Only the text is
+    looked at.  ``load`` loads the model on a worker, as for ``score_in_batches``.
+    """
+    messages = read_topics(spark, transport, topics, stream=True)
+    scored = messages.select("topic", "partition_id", "log_offset",
+                             score_in_batches(extract_string(decode_value("value")), load).alias("_scored"))
+    rows = scored.select("topic", "partition_id", "log_offset", "_scored.*")
+    return run_stream(rows.writeStream.format("parquet").option("path", folder), checkpoint, trigger)

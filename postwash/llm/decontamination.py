@@ -83,41 +83,57 @@ def tiles(seeds: Iterable[tuple[int, int]], tile: int = TILE) -> list[tuple[int,
     return marked
 
 
-def _leaks(batches: Iterable[pa.RecordBatch], items: list[Item], names: list[str], kind: pa.DataType,
-           tile: int, covered: float) -> Iterator[pa.RecordBatch]:
+class _Searcher:
+    """Finds the items of one block in texts."""
+
+    def __init__(self, items: list[Item], tile: int, covered: float):
+        self.items, self.tile, self.covered = items, tile, covered
+        self.known = sh.WordHashes()
+        self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for number, (_, tokens) in enumerate(items):
+            for i, seed in enumerate(sh.rolling(sh.hash_words(tokens, self.known), tile).tolist()):
+                self.places[seed].append((number, i))
+        self.seeds = np.array(sorted(self.places), np.uint64)
+
+    def find(self, text: str | None) -> Iterator[tuple[Any, int, int, int]]:
+        """(item, its words, covered words, tiles) of each item that leaked into the text."""
+        tokens = sh.words(text)
+        if len(tokens) < self.tile:
+            return
+        hashes = sh.rolling(sh.hash_words(tokens, self.known), self.tile)
+        near = np.minimum(np.searchsorted(self.seeds, hashes), len(self.seeds) - 1)
+        shared = defaultdict(list)
+        for j in np.flatnonzero(self.seeds[near] == hashes).tolist():
+            for number, i in self.places[int(hashes[j])]:
+                shared[number].append((i, j))
+        for number, pairs in shared.items():
+            item, words = self.items[number][0], len(self.items[number][1])
+            if self.tile * len({i for i, _ in pairs}) < self.covered * words:
+                continue
+            found = tiles(pairs, self.tile)
+            total = sum(n for *_, n in found)
+            if total >= self.covered * words:
+                yield item, words, total, len(found)
+
+
+def _leaks(batches: Iterable[pa.RecordBatch], searcher: _Searcher, names: list[str],
+           kind: pa.DataType) -> Iterator[pa.RecordBatch]:
     """A row for each (doc_id, text) and item that leaked into it."""
-    known = sh.WordHashes()
-    places: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    for number, (_, tokens) in enumerate(items):
-        for i, seed in enumerate(sh.rolling(sh.hash_words(tokens, known), tile).tolist()):
-            places[seed].append((number, i))
-    seeds = np.array(sorted(places), np.uint64)
     for batch in batches:
-        rows = []
-        for row, text in enumerate(batch.column(1)):
-            tokens = sh.words(text.as_py())
-            if len(tokens) < tile:
-                continue
-            hashes = sh.rolling(sh.hash_words(tokens, known), tile)
-            near = np.minimum(np.searchsorted(seeds, hashes), len(seeds) - 1)
-            shared = defaultdict(list)
-            for j in np.flatnonzero(seeds[near] == hashes).tolist():
-                for number, i in places[int(hashes[j])]:
-                    shared[number].append((i, j))
-            for number, pairs in shared.items():
-                words = len(items[number][1])
-                if tile * len({i for i, _ in pairs}) < covered * words:
-                    continue
-                found = tiles(pairs, tile)
-                total = sum(n for *_, n in found)
-                if total >= covered * words:
-                    rows.append((row, items[number][0], words, total, len(found)))
+        rows = [(row, *leak) for row, text in enumerate(batch.column(1)) for leak in searcher.find(text.as_py())]
         columns = list(zip(*rows)) or [()] * 5
         yield pa.RecordBatch.from_arrays(
             [batch.column(0).take(pa.array(columns[0], pa.int64())), pa.array(columns[1], kind),
              *(pa.array(c, pa.int64()) for c in columns[2:])], names)
 
 
+def _clean(batches: Iterable[pa.RecordBatch], searcher: _Searcher) -> Iterator[pa.RecordBatch]:
+    """The rows into whose text no item leaked."""
+    for batch in batches:
+        texts = batch.column(batch.schema.get_field_index("text"))
+        yield batch.filter(pa.array([next(searcher.find(text.as_py()), None) is None for text in texts], pa.bool_()))
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, tile: int = TILE, covered: float = COVERED) -> DataFrame:
     """A row for each document and benchmark item that leaked into it.
 
@@ -135,16 +151,22 @@ def leaks(docs: DataFrame, benchmark: DataFrame, tile: int = TILE, covered: floa
     def search(items: list[Item]) -> DataFrame:
         shared = spark.sparkContext.broadcast(items)
         return docs.select("doc_id", "text").mapInArrow(
-            lambda batches: _leaks(batches, shared.value, schema.names, kind, tile, covered), schema)
+            lambda batches: _leaks(batches, _Searcher(shared.value, tile, covered), schema.names, kind), schema)
 
     found = [search(block) for block in blocks(benchmark, tile)]
     return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], schema)
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; all columns stay."""
-    found = leaks(docs, benchmark).selectExpr("doc_id AS _leaked").distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_leaked"]), "left_anti")
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, tile: int = TILE, covered: float = COVERED) -> DataFrame:
+    """``docs`` without the rows whose text holds a benchmark item; all columns stay.
+
+    Rows are judged where they are read, and never shuffled.
+    """
+    for block in blocks(benchmark, tile):
+        shared = docs.sparkSession.sparkContext.broadcast(block)
+        docs = docs.mapInArrow(
+            lambda batches, shared=shared: _clean(batches, _Searcher(shared.value, tile, covered)), docs.schema)
+    return docs
 
 
 def leaked_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:

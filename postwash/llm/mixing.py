@@ -68,13 +68,40 @@ def targets(sources: DataFrame, weights: tuple[float, ...], most: float) -> Data
                           F.least(full, F.col("weight") * F.lit(level or 0.0)).alias("target"))
 
 
-def _coin(seed: Column | int) -> Column:
+def _coin(size: Column, seed: Column) -> Column:
     """A number in [0, 1) for each document and seed."""
-    bits = F.xxhash64(F.col("doc_id").cast("string"), F.col("size"),
-                      seed if isinstance(seed, Column) else F.lit(seed))
+    bits = F.xxhash64(F.col("doc_id").cast("string"), size, seed)
     return F.shiftrightunsigned(bits, 11) / F.lit(float(1 << 53))
 
 
+def _copies(size: Column, share: Column) -> Column:
+    """How often a document of ``size`` words is taken from a source with this share of the mix."""
+    return F.floor(share["rate"]) + (_coin(size, share["seed"]) < share["extra"]).cast("long")
+
+
+def _shares(sizes: DataFrame, weights: tuple[float, ...], most: float) -> DataFrame:
+    """(_source, _share): the size, target, rate and seed of each source.
+
+    ``sizes`` has doc_id, source and size of each document.
+    """
+    shares = targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    shares = shares.withColumn("rate", rate).withColumn("extra", F.col("rate") - F.floor("rate"))
+    won = [F.sum(F.when(_coin(F.col("size"), F.lit(seed)) < F.col("extra"), F.col("size")).otherwise(0))
+           .alias(f"won{seed}") for seed in range(SEEDS)]
+    off = [F.struct(F.abs(F.col(f"won{seed}") - F.col("extra") * F.col("source_size")).alias("off"),
+                    F.lit(seed).alias("seed")) for seed in range(SEEDS)]
+    same = sizes["source"].eqNullSafe(shares["source"])
+    share = ("source_size", "target", "rate", "extra")
+    return (sizes.join(shares, same).drop(shares["source"]).groupBy("source", *share).agg(*won)
+            .select(F.col("source").alias("_source"),
+                    F.struct(*share, F.array_min(F.array(*off))["seed"].alias("seed")).alias("_share")))
+
+
+def _sizes(docs: DataFrame) -> DataFrame:
+    return written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+
+
 def mix_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3) -> DataFrame:
     """How often a mix takes each document.
 
@@ -87,38 +114,26 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: floa
     source form one source, ranked last.  Rows that repeat a doc_id and a size
     share their coin.
     """
-    sizes = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
-    shares = targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    shares = shares.withColumn("rate", rate).withColumn("extra", F.col("rate") - F.floor("rate"))
-    won = [F.sum(F.when(_coin(seed) < F.col("extra"), F.col("size")).otherwise(0)).alias(f"won{seed}")
-           for seed in range(SEEDS)]
-    off = [F.struct(F.abs(F.col(f"won{seed}") - F.col("extra") * F.col("source_size")).alias("off"),
-                    F.lit(seed).alias("seed")) for seed in range(SEEDS)]
-    same = sizes["source"].eqNullSafe(shares["source"])
-    drawn = (sizes.join(shares, same).drop(shares["source"])
-             .groupBy("source", "source_size", "target", "rate", "extra").agg(*won)
-             .select("source", "source_size", "target", "rate", "extra",
-                     F.array_min(F.array(*off))["seed"].alias("seed")))
-    copies = F.floor("rate") + (_coin(F.col("seed")) < F.col("extra")).cast("long")
-    return (sizes.join(drawn, sizes["source"].eqNullSafe(drawn["source"])).drop(drawn["source"])
-            .withColumn("copies", copies)
-            .select("doc_id", "source", "size", "source_size", "target", "copies",
+    sizes = _sizes(docs)
+    shares = _shares(sizes, weights, most)
+    return (sizes.join(shares, F.col("source").eqNullSafe(F.col("_source")))
+            .withColumn("copies", _copies(F.col("size"), F.col("_share")))
+            .select("doc_id", "source", "size", "_share.source_size", "_share.target", "copies",
                     (F.col("size") * F.col("copies")).alias("taken")))
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as often as ``mix_plan`` takes it.
 
-    All columns are kept; ``copy`` (from 1) tells the copies of a row apart.
-    Rows that repeat a doc_id are taken as often as the longest of them.
+    All columns are kept; ``copy`` (from 1) tells the copies of a row apart and
+    replaces a column of that name.  Texts only meet the small table of sources.
     """
-    plan = (mix_plan(docs, weights, most).groupBy(F.col("doc_id").alias("_mixed"))
-            .agg(F.max(F.struct("size", "copies"))["copies"].alias("_copies")))
-    return (docs.drop("copy").join(plan, docs["doc_id"].eqNullSafe(plan["_mixed"]))
-            .where(F.col("_copies") > 0)
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-            .drop("_mixed", "_copies"))
+    shares = _shares(_sizes(docs), weights, most)
+    copies = _copies(word_count(F.col("text")), F.col("_share"))
+    return (docs.join(shares, docs["source"].eqNullSafe(shares["_source"]))
+            .withColumn("copy", copies.cast("int")).where(F.col("copy") > 0)
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copy"))))
+            .drop("_source", "_share"))
 
 
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -267,10 +267,13 @@ def keep_one_of_each(docs: DataFrame, length: int = 5, percent: int = 75) -> Dat
 
     All columns are kept.  Of rows equal in doc_id and text one stays.
     """
-    kept = near_duplicates(docs, length, percent).where("kept").select(
-        F.col("doc_id").alias("_kept_id")).distinct()
-    return (docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
-            .dropDuplicates(["doc_id", "text"]))
+    # Both steps need the rows of a document together, so its texts are shuffled once.
+    key = "_document"
+    while key in docs.columns:
+        key += "_"
+    kept = near_duplicates(docs, length, percent).where("kept").select(F.struct("doc_id").alias(key)).distinct()
+    return (docs.withColumn(key, F.struct("doc_id")).join(kept, key, "left_semi")
+            .dropDuplicates([key, "text"]).drop(key))
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -27,7 +27,7 @@ from postwash.operators.rules import match_rules
 from postwash.schemas import CLEAN_POST, POST_TOPIC, RAW_POST, TWEET_TOPIC
 from postwash.sources.feeds import read_post_feed, read_tweet_feed
 from postwash.sources.transport import Transport, read_topic, read_topics, to_messages, topic_writer
-from postwash.streaming.dedup import dedup_stream, dedup_stream_within
+from postwash.streaming.dedup import dedup_stream, dedup_stream_after, dedup_stream_within
 from postwash.streaming.runner import observe_deliveries, run_stream
 
 CLEAN_FIELDS = CLEAN_POST.fieldNames()
@@ -74,6 +74,33 @@ def clean_posts_stream(spark: SparkSession, transport: Transport, input_topic: s
     return run_stream(writer, trigger=trigger)
 
 
+def continue_clean_posts_stream(spark: SparkSession, transport: Transport, input_topic: str,
+                                output_topic: str, seen: str, checkpoint: str, output: Transport | None = None,
+                                trigger: str = "available_now", languages: tuple[str, ...] = DEFAULT_LANGUAGES,
+                                detector: LanguageDetector | None = None) -> StreamingQuery:
+    """The cleaner on a new checkpoint, without publishing again what an earlier one published.
+
+    A query keeps the number of state partitions it started with.  To change it,
+    stop the cleaner, save its keys with ``save_seen_keys``, set
+    ``spark.sql.shuffle.partitions`` and continue here.  The topic is read from
+    its start.  Each call first catches up with the messages present, comparing
+    them with the saved keys, then goes on by ``trigger`` from its state alone;
+    after a stop or failure, call it again with the same folders.
+
+    A file log takes one writer, so there ``output`` must be a new folder.
+    """
+    def start(trigger: str, catching_up: bool) -> StreamingQuery:
+        posts = filter_language(clean_fields(read_topic(spark, transport, input_topic, stream=True)),
+                                languages=languages, detector=detector)
+        cleaned = dedup_stream_after(posts, seen, catching_up=catching_up)
+        values = cleaned.select(encode_json(*CLEAN_FIELDS).alias("value"))
+        return run_stream(topic_writer(to_messages(values, topic=output_topic), output or transport, checkpoint),
+                          trigger=trigger)
+
+    caught_up = start("available_now", True)
+    return caught_up if trigger == "available_now" else start(trigger, False)
+
+
 def route_posts_by_language(spark: SparkSession, transport: Transport, input_topic: str,
                             profiles: DataFrame, checkpoint: str, output: Transport,
                             prefix: str = "posts-", trigger: str = "available_now") -> StreamingQuery:

@@ -29,7 +29,7 @@ from postwash.sources.replay import Start, replay_topic
 from postwash.sources.tables import read_table, table_path
 from postwash.sources.transport import Transport, read_topic, read_topics, to_messages, topic_writer
 from postwash.streaming.bursts import duplicate_bursts
-from postwash.streaming.dedup import dedup_stream, dedup_stream_within
+from postwash.streaming.dedup import dedup_stream, dedup_stream_within, save_seen_keys
 from postwash.streaming.keywords import KeywordTracker
 from postwash.streaming.newest import newest_posts_stream
 from postwash.streaming.runner import DeliveryCounter, run_stream
@@ -40,7 +40,7 @@ CLEANED_TOPIC = "cleanedPosts"
 
 def read_messages_back(spark: SparkSession, folder: str, schema) -> DataFrame:
     """Messages written by a file topic sink, parsed back against ``schema``."""
-    written = spark.read.parquet(folder)
+    written = spark.read.schema("value binary, topic string").parquet(folder)
     return written.select("topic", parse_json(decode_value("value"), schema).alias("m")) \
         .select("topic", "m.*")
 
@@ -137,6 +137,27 @@ def clean_posts_stream_job(spark: SparkSession, tables: str) -> DataFrame:
     return _cleaned_messages(spark, output.location)
 
 
+def resize_clean_stream_job(spark: SparkSession, tables: str, factor: int = 2) -> DataFrame:
+    """What the cleaner publishes before and after its state gets ``factor`` times the partitions.
+
+    Returns the fields of each published post and ``resized``, whether it came
+    after the change.  The topic is read anew then, and no post comes twice.
+    """
+    run = run_folder(spark, "resize_clean_stream")
+    before, after = (Transport.files(f"{run}/{name}") for name in ("before", "after"))
+    pipelines.clean_posts_stream(spark, log(tables), POST_TOPIC, CLEANED_TOPIC, f"{run}/checkpoint", output=before)
+    save_seen_keys(spark, f"{run}/checkpoint", f"{run}/seen")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(factor * int(partitions)))
+    try:
+        pipelines.continue_clean_posts_stream(spark, log(tables), POST_TOPIC, CLEANED_TOPIC, f"{run}/seen",
+                                              f"{run}/resized", output=after)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    return (_cleaned_messages(spark, before.location).withColumn("resized", F.lit(False))
+            .unionByName(_cleaned_messages(spark, after.location).withColumn("resized", F.lit(True))))
+
+
 def clean_posts_stream_latency_job(spark: SparkSession, tables: str) -> DataFrame:
     """Delay from arrival to publication of cleaned posts, per micro-batch.
 

@@ -65,6 +65,24 @@ def test_bursts_over_restarts(spark):
     assert sum(not row.expired for row in found) <= len(bursts)
 
 
+def test_bursts_of_many_posts_share_few_states(spark):
+    """Each post comes twice within the horizon and once after it; bursts of one state expire one by one."""
+    def at(minute):
+        return START + dt.timedelta(minutes=minute)
+
+    rows = sorted(((f"post {i}", None, at(i + later), later == 30) for i in range(600) for later in (0, 30, 300)),
+                  key=lambda row: row[2])
+    run = run_folder(spark, "test-shared-bursts")
+    sink = ChangelogSink(f"{run}/out", ["title", "text", "opened_at"])
+    found = stream(spark, rows, MESSAGE, lambda df: duplicate_bursts(df, dt.timedelta(hours=3), buckets=4), sink, run)
+    # the last message comes at minute 899, and log time counts as passed an hour before it
+    assert sorted(map(tuple, found.select("title", "text", "opened_at", "last_at", "copies", "late", "expired").collect())
+                  ) == sorted(row for i in range(600) for row in [
+                      (f"post {i}", None, at(i), at(i + 30), 1, 1, i + 180 < 839),
+                      (f"post {i}", None, at(i + 300), at(i + 300), 0, 0, i + 480 < 839)])
+    assert spark.read.format("statestore").load(f"{run}/checkpoint").count() <= 4
+
+
 def test_a_keyword_counts_from_its_request(spark):
     """Keywords and tweets are made up; the second batch is replayed after a third keyword has come."""
     run = run_folder(spark, "test-keywords")

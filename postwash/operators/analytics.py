related_communities: count each pair of communities once

Symptom: related_communities wrote 64 MB and read 68 MB of shuffle data for 0.03 GB of post feed.
Evidence: 53 of the 64 MB were pairs of communities, and every pair was there twice, as (a, b) and as (b, a), with the same count.
Fix: Form, count and compare each pair in one order, and read it both ways only to rank the others of a community.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 322 -> 247 s, shuffle 0.79 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 537 -> 303 MB; at 6 GB of input CPU 711 -> 472 s, shuffle 1.78 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 49 -> 22 s, peak JVM execution memory of a task 541 -> 306 MB; with hot keys, at 1 GB of input CPU 258 -> 217 s, shuffle 0.69 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 537 -> 269 MB.

@@ -239,6 +239,8 @@ def related_communities(posts: DataFrame, n: int = 5) -> DataFrame:
     Similarity is the number of shared authors over the authors of either.
     Authors who post in the same set of communities are counted as one weighted
     set first, so pairs of communities are formed once per set, not per author.
+    Both communities of a pair share the same figures, so a pair is formed and
+    counted in one order only, and read both ways when the others are ranked.
     """
     authors = (posts.select(valid_author("author").alias("author"), "subreddit")
                .where(F.col("author").isNotNull() & F.col("subreddit").isNotNull())
@@ -247,15 +249,17 @@ def related_communities(posts: DataFrame, n: int = 5) -> DataFrame:
     sizes = (sets.select(F.explode("communities").alias("subreddit"), "n")
              .groupBy("subreddit").agg(F.sum("n").alias("size")))
     shared = (sets.where(F.size("communities") > 1)
-              .select("communities", "n", F.explode("communities").alias("subreddit"))
-              .select("subreddit", "n", F.explode("communities").alias("related"))
-              .where(F.col("subreddit") != F.col("related"))
-              .groupBy("subreddit", "related").agg(F.sum("n").alias("shared")))
-    either = F.col("size") + F.col("related_size") - F.col("shared")
+              .select("communities", "n", F.explode("communities").alias("first"))
+              .select("first", "n", F.explode("communities").alias("second"))
+              .where(F.col("first") < F.col("second"))
+              .groupBy("first", "second").agg(F.sum("n").alias("shared")))
+    either = F.col("first_size") + F.col("second_size") - F.col("shared")
     best = Window.partitionBy("subreddit").orderBy(F.desc("similarity"), F.asc("related"))
-    return (shared.join(sizes, "subreddit")
-            .join(sizes.select(F.col("subreddit").alias("related"), F.col("size").alias("related_size")), "related")
+    return (shared.join(sizes.select(F.col("subreddit").alias("first"), F.col("size").alias("first_size")), "first")
+            .join(sizes.select(F.col("subreddit").alias("second"), F.col("size").alias("second_size")), "second")
             .withColumn("similarity", F.col("shared") / either)
+            .select(F.stack(F.lit(2), "first", "second", "second", "first").alias("subreddit", "related"),
+                    "shared", "similarity")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
             .select("subreddit", "rank", "related", "shared", "similarity"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
+from postwash.operators import analytics
 from postwash.plans import models, reports
 from postwash.sources.tables import read_table
 
@@ -181,3 +183,15 @@ def test_multilingual_sentiment_held_out_accuracy(spark, data_root):
     right = (F.col("rating") == F.col("predicted")).cast("int")
     shares = scored.join(ratings, "rating_id").groupBy("lang").agg(F.avg(right)).collect()
     assert len(shares) == 9 and all(share >= 0.6 for _, share in shares)
+
+
+def test_related_communities_count_each_pair_in_one_order(spark):
+    rows = [("ann", "tea"), ("ann", "tea"), ("ann", "cups"), ("ann", "Tea"), ("bob", "tea"), ("bob", "cups"), ("cy", "cups"),
+            ("[deleted]", "tea"), ("[deleted]", "maps"), (None, "cups"), (None, "maps"), ("dee", "maps"), ("dee", None), ("eve", "")]
+    related = analytics.related_communities(spark.createDataFrame(rows, "author string, subreddit string"))
+    assert sorted(map(tuple, related.collect())) == [
+        ("Tea", 1, "tea", 1, 1 / 2), ("Tea", 2, "cups", 1, 1 / 3), ("cups", 1, "tea", 2, 2 / 3), ("cups", 2, "Tea", 1, 1 / 3),
+        ("tea", 1, "cups", 2, 2 / 3), ("tea", 2, "Tea", 1, 1 / 2)]
+    plan = related._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"first#\d+ < second#\d+", plan)
+    assert analytics.related_communities(spark.createDataFrame(rows[-4:], "author string, subreddit string")).count() == 0

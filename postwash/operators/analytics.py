duplicate_groups: drop single texts before their second shuffle

Symptom: duplicate_groups wrote and read 170 MB of shuffle data for 0.06 GB of messages.
Evidence: Counting distinct authors and communities takes two shuffles, and both carried the text of every message (93 and 76 MB), though most texts come only once and aren't in the result.
Fix: A message's text, author and community are counted on their own first. Texts with one copy are dropped there, so only repeated ones go through the second shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 287 -> 281 s, shuffle 1.62 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 892 -> 877 s, shuffle 9.63 -> 6.34 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 3.05 GB, longest task 24 -> 33 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 267 -> 272 s, shuffle 1.62 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -130,16 +130,24 @@ def english_share_by_hour(messages: DataFrame,
 def duplicate_groups(messages: DataFrame) -> DataFrame:
     """Cleaned (title, text) keys held by two or more post messages.
 
-    Grouped by a digest of the key: the distinct counts copy each row, and a
-    digest is small where a text can be long.
+    Each message gives its text, its author and its community in three rows,
+    which count on their own under a digest of the key.  So a text that came only
+    once is dropped as soon as its copies are counted, and isn't shuffled again
+    when the counts of a key are brought together.
     """
-    cleaned = clean_fields(messages.where(F.col("topic") == POST_TOPIC))
-    return (cleaned.groupBy(key_digest(["title", "text"]).alias("_key"))
-            .agg(F.any_value(F.struct("title", "text")).alias("_row"),
-                 F.count(F.lit(1)).alias("copies"),
-                 F.countDistinct("author").alias("authors"),
-                 F.countDistinct("subreddit").alias("communities"))
-            .where(F.col("copies") >= 2).select("_row.*", "copies", "authors", "communities"))
+    cleaned = clean_fields(messages.where(F.col("topic") == POST_TOPIC)).select(
+        key_digest(["title", "text"]).alias("_key"), F.struct("title", "text").alias("_row"), "author", "subreddit")
+    none = F.lit(None)
+    parts = cleaned.select("_key", F.stack(F.lit(3), "_row", none, none, none, "author", none, none, none, "subreddit")
+                           .alias("_row", "author", "subreddit"))
+    counted = (parts.groupBy("_key", "author", "subreddit")
+               .agg(F.any_value("_row").alias("_row"), F.count(F.lit(1)).alias("copies"))
+               .where(F.col("_row").isNull() | (F.col("copies") >= 2)))
+    return (counted.groupBy("_key")
+            .agg(F.any_value("_row", True).alias("_row"),
+                 F.max(F.when(F.col("_row").isNotNull(), F.col("copies"))).alias("copies"),
+                 F.count("author").alias("authors"), F.count("subreddit").alias("communities"))
+            .where(F.col("copies").isNotNull()).select("_row.*", "copies", "authors", "communities"))
 
 
 def cross_posts(posts: DataFrame) -> DataFrame:

@@ -195,3 +195,17 @@ def test_related_communities_count_each_pair_in_one_order(spark):
     plan = related._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"first#\d+ < second#\d+", plan)
     assert analytics.related_communities(spark.createDataFrame(rows[-4:], "author string, subreddit string")).count() == 0
+
+
+def test_duplicate_groups_drop_single_texts_before_counts_meet(spark):
+    # Messages made up for this test, some of them malformed on purpose.
+    posts = [("a", "x\ny", "ann", "tea"), ("a", "x y", "ann", "cups"), ("a", "x y", "bob", "tea"), ("a", "once", "ann", "tea"),
+             (None, None, None, None), ("", "", "ann", "tea"), ("", "", "ann", "tea")]
+    values = [json.dumps(dict(zip(("title", "text", "author", "subreddit"), post))).encode() for post in posts]
+    rows = [("redditData", value) for value in [*values, None, b"", b"{", b"[1]"]] + [("twitterData", values[3])] * 2
+    groups = analytics.duplicate_groups(spark.createDataFrame(rows, "topic string, value binary"))
+    assert sorted(map(tuple, groups.collect())) == [
+        ("", "", 2, 1, 1), ("No Title", "No text", 5, 1, 1), ("a", "x y", 3, 2, 2)]
+    plan = groups._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"isnull\(_row#\d+\) OR \(copies#\d+L >= 2\)", plan)
+    assert analytics.duplicate_groups(spark.createDataFrame(rows[3:4], "topic string, value binary")).count() == 0

@@ -11,9 +11,11 @@ phrase has been counted then, whatever the sample was.
 
 The first pass knows phrases by a hash, which is little to shuffle for the many rare
 ones and can only count too much.  The expansion pass spells out what is frequent by
-those counts and counts it exactly.  What is proposed or frequent reaches the tasks
-as a bitmap of fixed size.  A phrase that shares its bit with another is counted
-without need, which changes no result.
+those counts and counts it exactly.  A phrase that the sample holds twice as often as
+it takes to be frequent would nearly always pass the first count, and most tasks hold
+it, so it skips that count and is only counted exactly.  What is proposed or frequent
+reaches the tasks as a bitmap of fixed size.  A phrase that shares its bit with
+another is counted without need, which changes no result.
 """
 
 from __future__ import annotations
@@ -71,10 +73,11 @@ class _Phrases:
 
 @dataclass
 class _Marks:
-    """Bitmaps of the phrases that the sample proposed and, in an expansion pass, of those found frequent."""
+    """Bitmaps of the phrases that the sample proposed and, in an expansion pass, of those taken for frequent."""
 
     proposed: np.ndarray | None = None
     frequent: np.ndarray | None = None
+    likely: np.ndarray | None = None  #: proposals taken for frequent without a count by their hash
 
     def countable(self, parts: _Phrases) -> np.ndarray:
         """Which phrases can be parts of the longer ones that this pass counts."""
@@ -128,9 +131,11 @@ def _levels(lang: str, tokens: list[bytes], known: WordHashes, marks: _Marks, lo
 
 
 def _numbers(lang: str, tokens: list[bytes], known: WordHashes, marks: _Marks) -> Iterator[pa.RecordBatch]:
-    """(number, n) of the countable phrases; in the sample, of those that can be part of a longer one."""
+    """(number, n) of the countable phrases but the likely ones; in the sample, of those that can be part of a longer one."""
     for level in _levels(lang, tokens, known, marks, LONGEST - (marks.proposed is None)):
-        yield pa.RecordBatch.from_arrays([pa.array(level.numbers.view(np.int64) & HASHED), pa.array(level.n)], ["number", "n"])
+        counted = slice(None) if marks.likely is None else ~_marked(marks.likely, level.numbers)
+        yield pa.RecordBatch.from_arrays([pa.array(level.numbers[counted].view(np.int64) & HASHED), pa.array(level.n[counted])],
+                                         ["number", "n"])
 
 
 def _spelled(lang: str, tokens: list[bytes], known: WordHashes, marks: _Marks) -> Iterator[pa.RecordBatch]:
@@ -167,20 +172,21 @@ def _each(docs: DataFrame, count: Callable, marks: _Marks, schema: str) -> DataF
     return docs.mapInArrow(rows, schema)
 
 
-def _frequent(docs: DataFrame, marks: _Marks, least: int) -> np.ndarray:
-    """A bit for the number of each countable phrase with ``least`` occurrences.
+def _frequent(docs: DataFrame, marks: _Marks, *least: int) -> list[np.ndarray]:
+    """For each of ``least``, a bit for the number of each countable phrase with so many occurrences.
 
     Spark builds the bitmap in parts of 4 KB, so the driver gets as much as it holds, however many numbers there are.
     """
     numbers = (_each(docs, _numbers, marks, "number long, n long").groupBy("number").agg(F.sum("n").alias("n"))
-               .where(F.col("n") >= least))
+               .where(F.col("n") >= min(least)))
     place = F.col("number").bitwiseAND(BITS - 1) + 1  # bitmap positions count from 1
-    parts = (numbers.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
-             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")))
-    bits = np.zeros(BITS // 8, np.uint8)
-    for part, some in parts.toLocalIterator():
-        bits[(part - 1) * len(some):part * len(some)] = np.frombuffer(some, np.uint8)
-    return bits
+    parts = (numbers.select("n", F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
+             .groupBy("part").agg(*[F.bitmap_construct_agg(F.when(F.col("n") >= some, F.col("bit"))) for some in least]))
+    bitmaps = [np.zeros(BITS // 8, np.uint8) for _ in least]
+    for part, *found in parts.toLocalIterator():
+        for bits, some in zip(bitmaps, found):
+            bits[(part - 1) * len(some):part * len(some)] = np.frombuffer(some, np.uint8)
+    return bitmaps
 
 
 def frequent_phrases(docs: DataFrame, sampled: int = SAMPLED) -> DataFrame:
@@ -197,8 +203,9 @@ def frequent_phrases(docs: DataFrame, sampled: int = SAMPLED) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(sampled)) == 0).drop("doc_id")
     texts = texts.drop("doc_id")
-    proposed = _frequent(sample, _Marks(), PROPOSED)
-    marks = _Marks(proposed, _frequent(texts, _Marks(proposed), SUPPORT))
+    proposed, likely = _frequent(sample, _Marks(), PROPOSED, max(PROPOSED, 2 * SUPPORT // sampled))
+    frequent, = _frequent(texts, _Marks(proposed, likely=likely), SUPPORT)
+    marks = _Marks(proposed, frequent | likely)
     return written(_each(texts, _spelled, marks, "lang string, phrase string, n long")
                    .groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
                    .where((F.col("n") >= SUPPORT) | F.col("phrase").isNull()), "phrases")

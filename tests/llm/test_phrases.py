@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from postwash.llm import phrases
 
@@ -69,6 +70,21 @@ def test_tasks_that_count_in_steps(spark, monkeypatch):
     assert sorted(map(tuple, phrases.collocations(docs).collect())) == brute(rows)
 
 
+def test_phrases_common_in_the_sample_are_only_counted_exactly(spark, monkeypatch):
+    """Twenty copies in the sample make a phrase likely to be frequent, but it takes thirty."""
+    ids = spark.range(2000).withColumn("sampled", F.expr("pmod(xxhash64(id), 8) = 0")).collect()
+    sampled, others = ([row.id for row in ids if row.sampled == kind] for kind in (True, False))
+    rows = [*[(i, "en", "only here") for i in sampled[:20]], *[(i, "en", "quite common") for i in sampled[20:60]],
+            *[(i, "en", "never sampled") for i in others[:30]], *[(i, None, None) for i in others[30:32]]]
+    passes, counted = [], phrases._frequent
+    monkeypatch.setattr(phrases, "_frequent", lambda docs, marks, *least: passes.append((docs, marks)) or counted(docs, marks, *least))
+    found = phrases.frequent_phrases(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    assert {(row.phrase, row.n) for row in found.where("phrase IS NOT NULL").collect()} == {
+        ("quite", 40), ("common", 40), ("quite common", 40), ("never", 30), ("sampled", 30), ("never sampled", 30)}
+    by_hash = phrases._each(passes[1][0], phrases._numbers, passes[1][1], "number long, n long")
+    assert by_hash.agg(F.sum("n")).first()[0] == 60  # the words "never" and "sampled"
+
+
 def test_odd_and_empty_tables(odd_documents):
     rows = [(row.lang, row.text) for row in odd_documents.collect()]
     assert sorted(map(tuple, phrases.collocations(odd_documents).collect())) == brute(rows)
